@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch origin as a wall-clock timestamp; adding seconds to it gives UTC wall
-# clock time without consulting the session time zone.
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """Epoch origin as a wall-clock timestamp; adding seconds to it gives UTC
+    wall-clock time without consulting the session time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Largest epoch second that still maps to a year below 10000.
 _MAX_EPOCH_SECONDS = 253402300799
@@ -67,7 +70,7 @@ def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
     s = col_of(seconds)
     return F.when(
         F.abs(s) <= F.lit(_MAX_EPOCH_SECONDS),
-        F.timestamp_add("SECOND", s, EPOCH_NTZ),
+        F.timestamp_add("SECOND", s, epoch_ntz()),
     )
 
 
@@ -77,7 +80,7 @@ def epoch_text_to_ntz(c: Column | str) -> Column:
 
 
 def ntz_to_epoch_seconds(ts: Column | str) -> Column:
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, col_of(ts))
+    return F.timestamp_diff("SECOND", epoch_ntz(), col_of(ts))
 
 
 def lstrip_whitespace(c: Column | str) -> Column:
