@@ -60,12 +60,26 @@ def write_new_table(df: DataFrame, table: str, partitioned_by: tuple[str, ...] =
     w.saveAsTable(table)
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions ``df`` has rows for; others stay as they are."""
+    """Replace exactly the partitions ``df`` has rows for; others stay as they are.
+
+    ``insertInto`` honours dynamic partition overwrite only through the session
+    setting, so it is switched on for this one write and restored afterwards.
+    """
     spark = df.sparkSession
     cols = spark.table(table).columns
-    (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .insertInto(table))
+    previous = spark.conf.get(_OVERWRITE_MODE, None)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        df.select(*cols).write.mode("overwrite").insertInto(table)
+    finally:
+        if previous is None:
+            spark.conf.unset(_OVERWRITE_MODE)
+        else:
+            spark.conf.set(_OVERWRITE_MODE, previous)
 
 
 def stage(df: DataFrame, prefix: str = "stage") -> DataFrame:
