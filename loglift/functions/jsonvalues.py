@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from loglift.functions.text import col_of
 
+# Field that receives text which does not parse as a JSON object.
+CORRUPT = "_corrupt_record"
+
 # Python's repr() escapes these ASCII control characters as \xNN.
 _ASCII_CONTROL = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]"
 
@@ -21,11 +24,13 @@ _ASCII_CONTROL = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]"
 def parse_object(data: Column | str, keys) -> Column:
     """Struct of ``keys`` (each a ``variant``) from a JSON object text.
 
-    Single-quoted pseudo-JSON is not accepted.  Text that is not an object
-    gives NULL.
+    Single-quoted pseudo-JSON is not accepted.  Text that is not a JSON
+    object (malformed, an array, a scalar) lands in the ``_corrupt_record`` field;
+    empty text gives NULL.
     """
-    schema = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
-    return F.from_json(col_of(data), schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    schema = "struct<" + ",".join([f"`{k}`:variant" for k in keys] + [f"{CORRUPT}:string"]) + ">"
+    return F.from_json(col_of(data), schema, {
+        "allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_single_object(data: Column | str, parsed: Column) -> Column:
@@ -40,6 +45,12 @@ def is_single_object(data: Column | str, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
 
 
+def is_single_object_struct(data: Column | str, parsed: Column) -> Column:
+    """:func:`is_single_object` for a struct from :func:`parse_object`, which also
+    rejects anything its parser flagged as corrupt."""
+    return is_single_object(data, parsed) & parsed.getField(CORRUPT).isNull()
+
+
 def variant_type(v: Column) -> Column:
     """JSON type name of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, ARRAY<..>, OBJECT<..>, VOID."""
     return F.schema_of_variant(v)

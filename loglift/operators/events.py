@@ -16,7 +16,7 @@ from loglift.functions.jsonvalues import (
     as_string,
     is_json_integer,
     is_json_string,
-    is_single_object,
+    is_single_object_struct,
     json_text,
     parse_object,
     python_text,
@@ -47,7 +47,7 @@ def flatten(messages: DataFrame, data_col: str = "data", keep: tuple[str, ...] =
     ix_is_int = is_json_integer(ix)
     ix_is_digits = is_json_string(ix) & F.coalesce(as_string(ix).rlike(DIGITS_ONLY_PATTERN), F.lit(False))
     reason = (
-        F.when(~is_single_object(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
+        F.when(~is_single_object_struct(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
         .when(raw.isNull() | F.is_variant_null(raw) | ~is_json_string(raw), F.lit(MISSING_RAW))
         .when(ix.isNotNull() & ~(ix_is_int | ix_is_digits), F.lit(BAD_INDEXTIME))
     )
@@ -81,7 +81,7 @@ def rejected_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
         is_json_string(ix) & F.coalesce(as_string(ix).rlike(DIGITS_ONLY_PATTERN), F.lit(False)))
     df = messages.withColumn("_j", j)
     reason = (
-        F.when(~is_single_object(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
+        F.when(~is_single_object_struct(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
         .when(raw.isNull() | F.is_variant_null(raw) | ~is_json_string(raw), F.lit(MISSING_RAW))
         .when(ix.isNotNull() & ~ix_ok, F.lit(BAD_INDEXTIME))
     )
