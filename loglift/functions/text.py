@@ -100,3 +100,16 @@ def ymd_prefix_date(c: Column | str) -> Column:
 def nz(c: Column | str) -> Column:
     """NULL as zero, for sums that count a missing number as nothing."""
     return F.coalesce(col_of(c), F.lit(0))
+
+
+def compute_once(df, **columns: Column):
+    """Add ``columns`` computed exactly once per row.
+
+    The optimizer otherwise inlines a column's expression into every place
+    that references it, including filters it pushes down, so an expensive
+    parse (JSON, CSV, split) can run many times per row.  Generating the
+    columns through a one-row ``inline`` keeps them as a boundary: later
+    expressions read the generated values.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(packed))

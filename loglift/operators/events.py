@@ -22,7 +22,7 @@ from loglift.functions.jsonvalues import (
     python_text,
     text_or_default,
 )
-from loglift.functions.text import DIGITS_ONLY_PATTERN, epoch_seconds_to_ntz
+from loglift.functions.text import DIGITS_ONLY_PATTERN, compute_once, epoch_seconds_to_ntz
 from loglift.layouts import EVENT_COLUMNS, EVENT_KEYS, EVENT_TEXT_KEYS
 
 NOT_JSON_OBJECT = "not_json_object"
@@ -39,8 +39,7 @@ def flatten(messages: DataFrame, data_col: str = "data", keep: tuple[str, ...] =
     absent and stay SQL NULL for JSON null.  Line feeds are removed from
     ``_raw``; ``_si`` is rendered as Python list text.
     """
-    j = parse_object(data_col, EVENT_KEYS)
-    df = messages.withColumn("_j", j)
+    df = compute_once(messages, _j=parse_object(data_col, EVENT_KEYS))
     v = {k: F.col("_j").getField(k) for k in EVENT_KEYS}
 
     raw, ix = v["_raw"], v["_indextime"]
@@ -75,11 +74,11 @@ def accepted_events(messages: DataFrame, data_col: str = "data", keep: tuple[str
 
 def rejected_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
     """Rejected messages with the first failing reason."""
-    j = parse_object(data_col, ("_raw", "_indextime"))
+    df = compute_once(messages, _j=parse_object(data_col, ("_raw", "_indextime")))
+    j = F.col("_j")
     raw, ix = j.getField("_raw"), j.getField("_indextime")
     ix_ok = is_json_integer(ix) | (
         is_json_string(ix) & F.coalesce(as_string(ix).rlike(DIGITS_ONLY_PATTERN), F.lit(False)))
-    df = messages.withColumn("_j", j)
     reason = (
         F.when(~is_single_object_struct(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
         .when(raw.isNull() | F.is_variant_null(raw) | ~is_json_string(raw), F.lit(MISSING_RAW))

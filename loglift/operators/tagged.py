@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglift.functions.text import field, is_strict_integer, split_fields, strip_trailing_cr
+from loglift.functions.text import compute_once, field, is_strict_integer, split_fields, strip_trailing_cr
 from loglift.layouts import AUDIT, TAGGED_LAYOUTS, TaggedLayout, wide_tagged_columns
 
 DROPPED = "dropped"
@@ -30,7 +30,7 @@ def classify(lines: DataFrame, layouts=TAGGED_LAYOUTS, value_col: str = "value")
     ``reason`` is set only for rejected lines.
     """
     fields = split_fields(strip_trailing_cr(value_col))
-    df = lines.withColumn("fields", fields).withColumn("tag", F.get(F.col("fields"), 0))
+    df = compute_once(lines, fields=fields).withColumn("tag", F.get(F.col("fields"), 0))
     f = F.col("fields")
     n = F.size(f)
 

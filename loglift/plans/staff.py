@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglift.functions.text import STRICT_INTEGER_PATTERN, strip_trailing_cr
+from loglift.functions.text import STRICT_INTEGER_PATTERN, compute_once, strip_trailing_cr
 from loglift.layouts import STAFF_HEADER, STAFF_NULL_TOKENS
 from loglift.sources.files import read_table
 
@@ -39,8 +39,8 @@ def csv_records(lines: DataFrame, header=STAFF_HEADER, null_tokens=STAFF_NULL_TO
     body = lines.where((F.col("line_no") > 1)).select("file_name", "line_no", line.alias("_line"))
     body = body.where(F.trim(F.col("_line")) != "")
     schema = ", ".join(f"`{c}` STRING" for c in header)
-    parsed = body.select("file_name", "line_no", F.from_csv(
-        "_line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("_r"))
+    parsed = compute_once(body, _r=F.from_csv(
+        "_line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}))
     return parsed.select(
         "file_name", "line_no",
         *[F.when(~F.col(f"_r.`{c}`").isin(*null_tokens), F.col(f"_r.`{c}`")).alias(c) for c in header])
