@@ -56,31 +56,39 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_string(v: Column) -> Column:
-    return variant_type(v) == F.lit("STRING")
+def _type(v: Column, t: Column | None) -> Column:
+    return variant_type(v) if t is None else t
 
 
-def is_json_integer(v: Column) -> Column:
-    t = variant_type(v)
+def is_json_string(v: Column, t: Column | None = None) -> Column:
+    return _type(v, t) == F.lit("STRING")
+
+
+def is_json_integer(v: Column, t: Column | None = None) -> Column:
+    t = _type(v, t)
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
 
 
-def is_json_array(v: Column) -> Column:
-    return variant_type(v).startswith("ARRAY")
+def is_json_array(v: Column, t: Column | None = None) -> Column:
+    return _type(v, t).startswith("ARRAY")
 
 
 def as_string(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 
 
-def json_text(v: Column) -> Column:
+def json_text(v: Column, t: Column | None = None) -> Column:
     """A string value unchanged; any other value as its JSON text."""
-    return F.when(is_json_string(v), as_string(v)).otherwise(F.to_json(v))
+    return F.when(is_json_string(v, t), as_string(v)).otherwise(F.to_json(v))
 
 
-def text_or_default(v: Column, absent: str) -> Column:
-    """Absent key -> ``absent``; JSON null -> NULL; string unchanged; other -> JSON text."""
-    return F.when(v.isNull(), F.lit(absent)).when(F.is_variant_null(v), F.lit(None)).otherwise(json_text(v))
+def text_or_default(v: Column, absent: str, t: Column | None = None) -> Column:
+    """Absent key -> ``absent``; JSON null -> NULL; string unchanged; other -> JSON text.
+
+    ``t`` is the value's type name when already computed.
+    """
+    t = _type(v, t)
+    return F.when(v.isNull(), F.lit(absent)).when(t == "VOID", F.lit(None)).otherwise(json_text(v, t))
 
 
 def python_str_repr(s: Column) -> Column:
@@ -124,13 +132,13 @@ def python_list_text(v: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(items, _python_scalar_text), ", "), F.lit("]"))
 
 
-def python_text(v: Column, absent: str = "null") -> Column:
+def python_text(v: Column, absent: str = "null", t: Column | None = None) -> Column:
     """How Python's ``str()`` renders a JSON value: list text for arrays, strings
     unchanged, ``None`` for JSON null, ``True``/``False``; ``absent`` when the key is missing."""
-    t = variant_type(v)
+    t = _type(v, t)
     return (
         F.when(v.isNull(), F.lit(absent))
-        .when(F.is_variant_null(v), F.lit("None"))
+        .when(t == "VOID", F.lit("None"))
         .when(t == "STRING", as_string(v))
         .when(t.startswith("ARRAY"), python_list_text(v))
         .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))

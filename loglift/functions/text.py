@@ -84,8 +84,15 @@ def ntz_to_epoch_seconds(ts: Column | str) -> Column:
 
 
 def lstrip_whitespace(c: Column | str) -> Column:
-    """Remove leading white space the way Python's ``str.lstrip()`` does."""
-    return F.regexp_replace(col_of(c), _LEADING_SPACE_PATTERN, "")
+    """Remove leading white space the way Python's ``str.lstrip()`` does.
+
+    The Unicode-aware replacement only runs when the first character is not
+    a visible ASCII character.
+    """
+    c = col_of(c)
+    code = F.ascii(c)
+    plain = (code > 32) & (code < 127)
+    return F.when(plain, c).otherwise(F.regexp_replace(c, _LEADING_SPACE_PATTERN, ""))
 
 
 def ymd_prefix_date(c: Column | str) -> Column:

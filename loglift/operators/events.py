@@ -21,6 +21,7 @@ from loglift.functions.jsonvalues import (
     parse_object,
     python_text,
     text_or_default,
+    variant_type,
 )
 from loglift.functions.text import DIGITS_ONLY_PATTERN, compute_once, epoch_seconds_to_ntz
 from loglift.layouts import EVENT_COLUMNS, EVENT_KEYS, EVENT_TEXT_KEYS
@@ -41,26 +42,30 @@ def flatten(messages: DataFrame, data_col: str = "data", keep: tuple[str, ...] =
     """
     df = compute_once(messages, _j=parse_object(data_col, EVENT_KEYS))
     v = {k: F.col("_j").getField(k) for k in EVENT_KEYS}
+    # Each value's JSON type name is computed once and reused by every rule.
+    df = compute_once(df, **{f"_t{i}": variant_type(v[k]) for i, k in enumerate(EVENT_KEYS)})
+    t = {k: F.col(f"_t{i}") for i, k in enumerate(EVENT_KEYS)}
 
     raw, ix = v["_raw"], v["_indextime"]
-    ix_is_int = is_json_integer(ix)
-    ix_is_digits = is_json_string(ix) & F.coalesce(as_string(ix).rlike(DIGITS_ONLY_PATTERN), F.lit(False))
+    ix_is_int = is_json_integer(ix, t["_indextime"])
+    ix_is_digits = is_json_string(ix, t["_indextime"]) & F.coalesce(
+        as_string(ix).rlike(DIGITS_ONLY_PATTERN), F.lit(False))
     reason = (
         F.when(~is_single_object_struct(data_col, F.col("_j")), F.lit(NOT_JSON_OBJECT))
-        .when(raw.isNull() | F.is_variant_null(raw) | ~is_json_string(raw), F.lit(MISSING_RAW))
+        .when(raw.isNull() | ~is_json_string(raw, t["_raw"]), F.lit(MISSING_RAW))
         .when(ix.isNotNull() & ~(ix_is_int | ix_is_digits), F.lit(BAD_INDEXTIME))
     )
-    ix_text = F.when(ix.isNull(), F.lit("0")).otherwise(json_text(ix))
+    ix_text = F.when(ix.isNull(), F.lit("0")).otherwise(json_text(ix, t["_indextime"]))
     ix_seconds = F.when(ix.isNull(), F.lit(0).cast("long")).otherwise(ix_text.try_cast("long"))
 
     out = {
         "datetime_indextime": epoch_seconds_to_ntz(ix_seconds),
         "_indextime": ix_text,
         "_raw": F.replace(as_string(raw), F.lit("\n"), F.lit("")),
-        "_si": python_text(v["_si"], absent="null"),
+        "_si": python_text(v["_si"], absent="null", t=t["_si"]),
     }
     for k in EVENT_TEXT_KEYS:
-        out[k] = text_or_default(v[k], "null")
+        out[k] = text_or_default(v[k], "null", t[k])
     cols = [F.col(c) for c in keep]
     cols += [F.col("message_id")] + [out[c].alias(c) for c in EVENT_COLUMNS[1:]]
     return df.select(*cols, reason.alias("reason"))

@@ -17,8 +17,23 @@ LINE_SCHEMA = "file_name STRING, line_no BIGINT, value STRING"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``.
+
+    The per-row parsing downstream is CPU-bound, so a scan that yields fewer
+    splits than the cluster has cores (a small file written as one row
+    group) is spread round-robin over the cores.  Large inputs already scan
+    as many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_for_cpu(df)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
