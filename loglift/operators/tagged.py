@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglift.functions.text import compute_once, field, is_strict_integer, split_fields, strip_trailing_cr
-from loglift.layouts import AUDIT, TAGGED_LAYOUTS, TaggedLayout, wide_tagged_columns
+from loglift.functions.text import compute_once, field, split_fields, strict_long, strip_trailing_cr
+from loglift.layouts import TAGGED_LAYOUTS, TaggedLayout, wide_tagged_columns
 
 DROPPED = "dropped"
 REJECTED = "rejected"
@@ -41,7 +41,7 @@ def classify(lines: DataFrame, layouts=TAGGED_LAYOUTS, value_col: str = "value")
         long_enough = n >= lay.fields_needed
         ints_ok = F.lit(True)
         for c in lay.integer_columns:
-            ints_ok = ints_ok & F.coalesce(is_strict_integer(field(f, 1 + lay.columns.index(c))), F.lit(False))
+            ints_ok = ints_ok & strict_long(field(f, 1 + lay.columns.index(c))).isNotNull()
         this_outcome = F.when(long_enough & ints_ok, F.lit(lay.table)).otherwise(F.lit(REJECTED))
         this_reason = (
             F.when(~long_enough, F.lit(TOO_FEW_FIELDS))
@@ -60,7 +60,7 @@ def project_layout(classified: DataFrame, layout: TaggedLayout, lineage=("file_n
     for i, name in enumerate(layout.columns, start=1):
         v = field(f, i)
         if name in layout.integer_columns:
-            v = v.cast("long")
+            v = strict_long(v)
         cols.append(v.alias(name))
     return classified.where(F.col("outcome") == F.lit(layout.table)).select(*cols)
 
@@ -85,7 +85,7 @@ def wide_projection(classified: DataFrame, layouts=TAGGED_LAYOUTS) -> DataFrame:
                 continue
             v = field(f, 1 + lay.columns.index(name))
             if name in lay.integer_columns:
-                v = v.cast("long")
+                v = strict_long(v)
             cond = F.col("outcome") == F.lit(lay.table)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         cols.append(expr.alias(name))
@@ -124,8 +124,3 @@ def data_rows(lines: DataFrame, layouts=TAGGED_LAYOUTS[:3]) -> DataFrame:
         field(f, 4).alias("generateTime"),
     )
 
-
-__all__ = [
-    "AUDIT", "BAD_INTEGER", "DROPPED", "REJECTED", "TOO_FEW_FIELDS", "branch", "classify",
-    "data_rows", "project_layout", "rejected_lines", "routed_records", "wide_projection",
-]
