@@ -62,45 +62,53 @@ def site_connectivity_components(spark: SparkSession, data_dir: str) -> DataFram
         F.col("vertex").alias("site_name"), "component", "component_size")
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 400, steps_per_checkpoint: int = 4) -> DataFrame:
-    """PageRank over weighted directed edges ``(src, dst, w)``; dangling mass is
-    spread evenly.  Returns ``(vertex, rank)``; ranks sum to 1."""
+# Edge tables up to this many rows are broadcast to every step's join.
+BROADCAST_EDGE_ROWS = 2_000_000
+
+
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+                      max_iter: int = 400, steps_per_checkpoint: int = 6) -> DataFrame:
+    """PageRank over weighted directed edges ``(src, dst, w)``; the rank of
+    vertices without outgoing edges is spread evenly.  Returns ``(vertex, rank)``
+    with ranks summing to 1.
+
+    With uniform teleport and uniform spreading of dangling rank, the ranks are
+    the normalised solution of ``x = d * P' x + (1 - d) / N``, where dangling
+    vertices simply have no outgoing transitions.  Each step therefore reads
+    the previous vector once (a join and an aggregation), several steps are
+    chained between reliable checkpoints, and the vector is normalised once at
+    the end.  The transition table is broadcast to the joins when its row
+    count is below ``BROADCAST_EDGE_ROWS``; larger graphs shuffle it.
+    """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = w.groupBy("src").agg(F.sum("w").alias("out_total"))
     trans = _checkpoint(w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p")))
-    verts = w.select(F.col("src").alias("v")).union(w.select(F.col("dst").alias("v"))).distinct()
-    verts = _checkpoint(verts.join(out_w.withColumnRenamed("src", "v"), "v", "left").select(
-        "v", F.col("out_total").isNull().alias("dangling")))
+    verts = _checkpoint(w.select(F.col("src").alias("v")).union(w.select(F.col("dst").alias("v"))).distinct())
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "vertex string, rank double")
-    rank = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("rank")))
-    dangling_v = verts.where("dangling").select("v")
+    if trans.count() <= BROADCAST_EDGE_ROWS:
+        trans = F.broadcast(trans)
+    base = (1 - damping) / n
+    x = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("x")))
     rounds = 0
     while rounds < max_iter:
-        # A step reads the previous ranks twice (edge contributions and the
-        # dangling mass), so the plan doubles per step; a few steps are
-        # chained and then checkpointed, which keeps every plan small.
-        prev = rank
+        prev = x
         for _ in range(steps_per_checkpoint):
-            contrib = trans.join(rank.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("p")).alias("c"))
-            # The dangling mass is a one-row aggregate, joined back on a constant key.
-            dangling = rank.join(dangling_v, "v").agg(
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")).withColumn("_one", F.lit(1))
-            rank = (verts.join(contrib.withColumnRenamed("dst", "v"), "v", "left").withColumn("_one", F.lit(1))
-                    .join(F.broadcast(dangling), "_one")
-                    .select("v", (F.lit((1 - damping) / n)
-                                  + damping * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias("rank")))
+            contrib = x.withColumnRenamed("v", "src").join(trans, "src").groupBy("dst").agg(
+                F.sum(F.col("x") * F.col("p")).alias("c"))
+            x = verts.join(contrib.withColumnRenamed("dst", "v"), "v", "left").select(
+                "v", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x"))
             rounds += 1
-        rank = _checkpoint(rank)
-        delta = rank.join(prev.withColumnRenamed("rank", "old"), "v").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        x = _checkpoint(x)
+        delta = x.join(prev.withColumnRenamed("x", "old"), "v").agg(
+            F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
         if delta is not None and delta < tol:
             break
-    return rank.withColumnRenamed("v", "vertex")
+    total = x.agg(F.sum("x").alias("_total")).withColumn("_one", F.lit(1))
+    return (x.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select(F.col("v").alias("vertex"), (F.col("x") / F.col("_total")).alias("rank")))
 
 
 def site_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
