@@ -16,16 +16,20 @@ from pyspark.sql.utils import AnalysisException
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, value STRING"
 
 
+# Tables whose rows are parsed text (CPU-bound per row).
+TEXT_TABLES = ("tagged_log_lines", "raw_log_lines", "event_messages", "staff_csv_lines")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``.
 
-    The per-row parsing downstream is CPU-bound, so a scan that yields fewer
+    Parsing log text is CPU-bound, so a text table whose scan yields fewer
     splits than the cluster has cores (a small file written as one row
     group) is spread round-robin over the cores.  Large inputs already scan
-    as many splits and are left as they are.
+    as many splits and are left as they are, as are the small typed tables.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_for_cpu(df)
+    return spread_for_cpu(df) if name in TEXT_TABLES else df
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
