@@ -137,3 +137,90 @@ def test_staff_load_matches_python_csv(spark, data_root, data):
         expected.append(tuple(typed))
     got = [tuple(r) for r in loads.load_csv_table(spark, d).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _pair(raw, name):
+    import re
+
+    m = re.search(r'(?:\A|[ ,\[])' + name + r'="([^"]*)"', raw)
+    return m.group(1) if m else None
+
+
+def _unique_events(d):
+    seen = {}
+    for r in _rows(d, "event_messages"):
+        e = expected_event(r)
+        if e is not None:
+            e["publish_time"] = r["publish_time"]
+            seen.setdefault(e["message_id"], e)
+    return list(seen.values())
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_event_reports_match_python(spark, data_root, data):
+    d = os.path.join(data_root, data)
+    uniq = _unique_events(d)
+
+    # service calls: kind pair exactly svc_call, one per message id
+    calls = []
+    for e in uniq:
+        if _pair(e["_raw"], "kind") != "svc_call":
+            continue
+        toks = e["_raw"].split()
+        ok = (_pair(e["_raw"], "ok") or "").lower()
+        el = _pair(e["_raw"], "elapsed_ms")
+        calls.append((e["message_id"], e["host"], toks[2] if len(toks) > 2 else None, _pair(e["_raw"], "service"),
+                      {"true": True, "false": False}.get(ok), int(el) if el and el.lstrip("-").isdigit()
+                      and el.count("-") <= (1 if el.startswith("-") else 0) else None))
+    got = events.service_call_fields(spark, d).dropDuplicates(["message_id"]).select(
+        "message_id", "host", "level", "service", "ok", "elapsed_ms").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(calls, key=repr)
+
+    # hourly host error rates
+    hourly = {}
+    for e in uniq:
+        t = e["datetime_indextime"]
+        key = (e["host"], t.replace(minute=0, second=0) if t else None)
+        toks = e["_raw"].split()
+        lvl = toks[2] if len(toks) > 2 else None
+        m, er, w = hourly.get(key, (0, 0, 0))
+        hourly[key] = (m + 1, er + (lvl == "ERROR"), w + (lvl == "WARN"))
+    got = {(r.host, r.hour): (r.messages, r.errors, r.warnings)
+           for r in events.host_error_rate_hourly(spark, d).collect()}
+    assert got == hourly
+
+    # raw volume per index, source type and day
+    vol = {}
+    for e in uniq:
+        t = e["datetime_indextime"]
+        key = (e["index"], e["sourcetype"], t.date() if t else None)
+        m, b, ml = vol.get(key, (0, 0, 0))
+        lc = e["linecount"]
+        vol[key] = (m + 1, b + len(e["_raw"].encode("utf-8")), ml + (lc is not None and lc not in ("1", "null")))
+    got = {(r["index"], r.sourcetype, r.day): (r.messages, r.raw_bytes, r.multiline)
+           for r in events.index_daily_volume(spark, d).collect()}
+    assert got == vol
+
+    # case-insensitive search
+    for term in ["RETRYING", "käyttäjä", "Timeout"]:
+        exp = {e["message_id"] for e in uniq if term.lower() in e["_raw"].lower()}
+        assert {r.message_id for r in events.search_event_text(spark, d, term).collect()} == exp
+
+    # late messages: publish time more than ten minutes after _time
+    late = set()
+    for e in uniq:
+        try:
+            ev = datetime.datetime.strptime(e["_time"] or "", "%Y-%m-%d %H:%M:%S.%f UTC")
+        except ValueError:
+            continue
+        if len(e["_time"]) != 27:
+            continue
+        pub = e["publish_time"].replace(tzinfo=None) if e["publish_time"].tzinfo is None else \
+            e["publish_time"].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        lag = pub - ev
+        lag_ms = int((lag.days * 86400 + lag.seconds) * 1000 + lag.microseconds // 1000) if lag >= \
+            datetime.timedelta(0) else -int(((-lag).days * 86400 + (-lag).seconds) * 1000 + (-lag).microseconds // 1000)
+        if lag_ms > 600000:
+            late.add((e["message_id"], lag_ms))
+    got = {(r.message_id, r.lag_ms) for r in events.late_message_report(spark, d).collect()}
+    assert got == late
