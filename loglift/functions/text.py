@@ -74,9 +74,11 @@ def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
     )
 
 
-def epoch_text_to_ntz(c: Column | str) -> Column:
-    """Strict-integer epoch-second text to UTC wall clock, NULL otherwise."""
-    return epoch_seconds_to_ntz(strict_long(c))
+def epoch_text_to_ntz(c: Column | str, zone: str = "UTC") -> Column:
+    """Strict-integer epoch-second text to wall-clock time in ``zone`` (default
+    UTC), NULL otherwise.  The session time zone plays no part."""
+    utc = epoch_seconds_to_ntz(strict_long(c))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def ntz_to_epoch_seconds(ts: Column | str) -> Column:

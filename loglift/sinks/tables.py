@@ -8,6 +8,7 @@ come from the caller or from the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,21 @@ def stage(df: DataFrame, prefix: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, prefix: str = "stage"):
+    """:func:`stage` for the duration of a ``with`` block; the staged copy,
+    which this call created, is deleted afterwards."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{unique_name(prefix)}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def clone_empty_partitioned(spark: SparkSession, source: str, target: str, partition_expr: str,
                             partition_col: str = "part_date") -> DataFrame:
     """Create ``target`` with ``source``'s columns plus ``partition_col``, partitioned by it, empty.

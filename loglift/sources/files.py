@@ -106,3 +106,34 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         .select("file_name", "value")
         .write.partitionBy("file_name").option("lineSep", "\n").text(folder)
     )
+
+
+def read_csv_inferred(spark: SparkSession, path: str, schema: str | None = None,
+                      null_value: str | None = None) -> DataFrame:
+    """Header CSV files with types inferred over the data (or a given DDL schema).
+
+    Quoted fields may hold commas and doubled quotes.  Inferred ``int``
+    columns are widened to ``bigint``.
+    """
+    r = spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+    if null_value is not None:
+        r = r.option("nullValue", null_value)
+    if schema:
+        return r.schema(schema).csv(path)
+    df = r.option("inferSchema", "true").csv(path)
+    return df.select(*[F.col(f"`{c}`").cast("bigint").alias(c) if t == "int" else F.col(f"`{c}`")
+                       for c, t in df.dtypes])
+
+
+def read_csv_positional(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """Headerless, quote-aware CSV lines as ``fields: array<string>`` of the first
+    ``n_fields`` positions (all text; blank lines skipped)."""
+    schema = ", ".join(f"c{i} STRING" for i in range(n_fields))
+    df = spark.read.schema(schema).option("quote", '"').option("escape", '"').csv(path)
+    return df.select(F.array(*[F.col(f"c{i}") for i in range(n_fields)]).alias("fields"))
+
+
+def create_from_records(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A DataFrame from literal records (dicts keyed by column name)."""
+    names = [part.strip().split()[0].strip("`") for part in schema.split(",")]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in records], schema)
