@@ -277,15 +277,25 @@ def sessionize_site_activity(spark: SparkSession, data_dir: str, idle_seconds: i
 
 def bandwidth_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 3.0,
                         min_hours: int = 24) -> DataFrame:
-    """Site-hours whose octets exceed the site's hourly mean by ``z_threshold`` deviations."""
+    """Site-hours whose octets exceed the site's hourly mean by ``z_threshold`` deviations.
+
+    The site statistics are window aggregates over the hourly rows (one row
+    per site-hour, bounded by the time range), so the records are parsed and
+    aggregated once.
+    """
     hourly = hourly_site_bandwidth_of(read_table(spark, data_dir, TAGGED))
-    stats = hourly.groupBy("siteName").agg(
-        F.count(F.lit(1)).alias("_hours"),
-        F.avg(F.col("octets").cast("double")).alias("mean"),
-        F.stddev_pop(F.col("octets").cast("double")).alias("stddev"),
-    ).where((F.col("_hours") >= min_hours) & (F.col("stddev") > 0))
-    j = hourly.join(stats, "siteName")
-    return j.where(F.col("octets") > F.col("mean") + z_threshold * F.col("stddev")).select(
+    site = Window.partitionBy("siteName")
+    o = F.col("octets").cast("double")
+    stats = hourly.select(
+        "siteName", "window_start", "octets",
+        F.count(F.lit(1)).over(site).alias("_hours"),
+        F.avg(o).over(site).alias("mean"),
+        F.stddev_pop(o).over(site).alias("stddev"),
+    )
+    return stats.where(
+        (F.col("_hours") >= min_hours) & (F.col("stddev") > 0)
+        & (F.col("octets") > F.col("mean") + z_threshold * F.col("stddev"))
+    ).select(
         "siteName", "window_start", "octets", "mean", "stddev",
         ((F.col("octets") - F.col("mean")) / F.col("stddev")).alias("z"),
     )
@@ -297,18 +307,23 @@ def late_record_report(spark: SparkSession, data_dir: str, max_lag_seconds: int
 
     The running maximum over a file is split in two levels so that a huge
     file does not fall into one task: a window inside fixed blocks of line
-    numbers, plus the maximum of all earlier blocks from a small per-block
-    aggregate.
+    numbers, plus the maximum of all earlier blocks from one row per block.
+    Both levels read the same block-partitioned window, so the lines are
+    parsed once.
     """
     d = data_rows(read_table(spark, data_dir, TAGGED)).withColumn(
         "t_s", strict_long("generateTime")).where(epoch_seconds_to_ntz("t_s").isNotNull())
     d = d.withColumn("_blk", F.floor((F.col("line_no") - 1) / block_lines))
-    w_in = (Window.partitionBy("file_name", "_blk").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    local = d.withColumn("_local_max", F.max("t_s").over(w_in))
-    blocks = d.groupBy("file_name", "_blk").agg(F.max("t_s").alias("_blk_max"))
+    blk = Window.partitionBy("file_name", "_blk")
+    local = d.select(
+        "*",
+        F.max("t_s").over(blk.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)).alias("_local_max"),
+        F.max("t_s").over(blk).alias("_blk_max"),
+        F.row_number().over(blk.orderBy("line_no")).alias("_rn"),
+    )
     w_blk = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select("file_name", "_blk", F.max("_blk_max").over(w_blk).alias("_prior_max"))
+    prior = local.where(F.col("_rn") == 1).select(
+        "file_name", "_blk", F.max("_blk_max").over(w_blk).alias("_prior_max"))
     m = local.join(prior, ["file_name", "_blk"]).withColumn(
         "_prev_max", F.greatest("_local_max", "_prior_max"))
     late = m.where(F.col("_prev_max") - F.col("t_s") > max_lag_seconds)

@@ -16,7 +16,13 @@ RAW = "raw_log_lines"
 
 
 def _good(lines: DataFrame) -> DataFrame:
-    return publisher_rows(lines).where(F.col("status") == GOOD)
+    """Good publisher records, written once to the checkpoint folder.
+
+    Document building reads them twice (block sizes and the records), and
+    the records are a small share of all lines, so storing them once is
+    cheaper than parsing every line twice.
+    """
+    return publisher_rows(lines).where(F.col("status") == GOOD).checkpoint(eager=True)
 
 
 def publish_site_batches(spark: SparkSession, data_dir: str) -> DataFrame:
