@@ -223,3 +223,48 @@ def event_volume_anomaly_model(spark: SparkSession, data_dir: str, z_threshold:
         ((F.col("days") >= min_days) & (F.abs(z) > z_threshold)).alias("anomaly"),
     )
 
+
+
+# --- broker monitoring ------------------------------------------------------------------
+
+def _utc_hour(ts_col):
+    """Start of the UTC hour of an instant, as wall clock, whatever the session zone."""
+    micros = F.unix_micros(ts_col)
+    secs = F.floor(micros / F.lit(1_000_000)).cast("long")
+    return epoch_seconds_to_ntz(secs - F.pmod(secs, F.lit(3600)))
+
+
+def broker_redelivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of publishing: deliveries, distinct message ids and redelivered copies.
+
+    A message id delivered more than once counts in the hour of each delivery;
+    ``redeliveries`` is deliveries minus distinct ids within the hour.  Counts
+    are partial aggregates per (hour, id) first, so a message delivered many
+    times is reduced before the shuffle.
+    """
+    m = _messages(spark, data_dir).select(_utc_hour(F.col("publish_time")).alias("hour"), "message_id")
+    per_id = m.groupBy("hour", "message_id").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_id.groupBy("hour").agg(F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("messages"))
+    return g.select("hour", "deliveries", "messages",
+                    (F.col("deliveries") - F.col("messages")).alias("redeliveries"),
+                    ((F.col("deliveries") - F.col("messages")) / F.col("deliveries")).alias("redelivery_rate"))
+
+
+def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of the broker lag per index.
+
+    Lag: publish time minus index time in whole seconds, one value per
+    accepted message id (copies counted once).  Quantile summaries merge
+    across tasks, so a busy index is summarised in parallel.
+    """
+    e = one_per_message(accepted_events(_messages(spark, data_dir), keep=("publish_time",)))
+    lag = F.floor(F.unix_micros("publish_time") / F.lit(1_000_000)).cast("long") - ntz_to_epoch_seconds(
+        "datetime_indextime")
+    e = e.select("index", lag.alias("lag_s")).where(F.col("lag_s").isNotNull())
+    q = e.groupBy("index").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.max("lag_s").alias("max_lag_s"),
+    )
+    return q.select("index", "messages", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"),
+                    F.col("_q")[2].alias("p99_lag_s"), "max_lag_s")

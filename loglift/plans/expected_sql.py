@@ -336,3 +336,15 @@ def _routed_sql() -> str:
 
 
 LOAD_TAGGED_LOGS_SQL = _routed_sql()
+
+BROKER_REDELIVERY_RATE_SQL = """
+WITH m AS (
+  SELECT make_timestamp((epoch_us(publish_time) // 3600000000) * 3600000000) AS hour, message_id
+  FROM event_messages
+), g AS (
+  SELECT hour, count(*) AS deliveries, count(DISTINCT message_id) AS messages FROM m GROUP BY hour
+)
+SELECT hour, deliveries, messages, deliveries - messages AS redeliveries,
+       (deliveries - messages) / deliveries AS redelivery_rate
+FROM g
+"""

@@ -224,3 +224,25 @@ def test_event_reports_match_python(spark, data_root, data):
             late.add((e["message_id"], lag_ms))
     got = {(r.message_id, r.lag_ms) for r in events.late_message_report(spark, d).collect()}
     assert got == late
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_ingest_lag_quantiles_within_rank_error(spark, data_root, data):
+    d = os.path.join(data_root, data)
+    lags = {}
+    for e in _unique_events(d):
+        if e["datetime_indextime"] is None:
+            continue
+        pub = e["publish_time"].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        lag = (pub - EPOCH) // datetime.timedelta(seconds=1) - int((e["datetime_indextime"] - EPOCH).total_seconds())
+        lags.setdefault(e["index"], []).append(lag)
+    got = {r["index"]: r for r in events.ingest_lag_quantiles(spark, d).collect()}
+    assert set(got) == set(lags)
+    for idx, vals in lags.items():
+        vals.sort()
+        n = len(vals)
+        r = got[idx]
+        assert r.messages == n and r.max_lag_s == vals[-1]
+        for q, v in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s), (0.99, r.p99_lag_s)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1
