@@ -91,12 +91,14 @@ def stage(df: DataFrame, prefix: str = "stage") -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, prefix: str = "stage"):
+def staged(df: DataFrame, prefix: str = "stage", partition_by: tuple[str, ...] = ()):
     """:func:`stage` for the duration of a ``with`` block; the staged copy,
-    which this call created, is deleted afterwards."""
+    which this call created, is deleted afterwards.  With ``partition_by``
+    later filters on those columns read only the matching folders."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{unique_name(prefix)}"
-    df.write.parquet(path)
+    w = df.write.partitionBy(*partition_by) if partition_by else df.write
+    w.parquet(path)
     try:
         yield spark.read.parquet(path)
     finally:
