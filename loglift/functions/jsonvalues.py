@@ -144,3 +144,28 @@ def python_text(v: Column, absent: str = "null", t: Column | None = None) -> Col
         .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
         .otherwise(F.to_json(v))
     )
+
+
+_DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_variant_last_wins(df, name: str, data: Column | str):
+    """Add ``name``: the text parsed into a ``variant`` (NULL when it is not
+    JSON), keeping the last value of a repeated key.
+
+    The variant parser reads the duplicate-key setting when the expression
+    is built, so it is switched on only while this column is analysed and
+    restored at once; the session setting is unchanged afterwards.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
+    spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
+    try:
+        out = df.withColumn(name, F.try_parse_json(col_of(data)))
+        out.schema  # analyse now, while the setting holds
+    finally:
+        if previous is None:
+            spark.conf.unset(_DUPLICATE_KEYS_CONF)
+        else:
+            spark.conf.set(_DUPLICATE_KEYS_CONF, previous)
+    return out

@@ -246,3 +246,22 @@ def test_ingest_lag_quantiles_within_rank_error(spark, data_root, data):
         for q, v in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s), (0.99, r.p99_lag_s)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_key_profile_matches_python(spark, data_root, data):
+    d = os.path.join(data_root, data)
+    read = ["_bkt", "_cd", "_indextime", "_kv", "_raw", "_serial", "_si", "_sourcetype", "_subsecond", "_time",
+            "host", "index", "linecount", "source", "sourcetype", "splunk_server"]
+    objs = [o for o in (_one_object(r["data"]) for r in _rows(d, "event_messages")) if o is not None]
+    keys = set(read) | {k for o in objs for k in o}
+    expected = {}
+    for k in keys:
+        vals = [o[k] for o in objs if k in o]
+        kinds = ["null" if v is None else "string" if isinstance(v, str) else "array" if isinstance(v, list)
+                 else "other" for v in vals]
+        expected[k] = (len(vals), len(objs) - len(vals), kinds.count("null"), kinds.count("string"),
+                       kinds.count("array"), kinds.count("other"), k in read)
+    got = {r.key: (r.present, r.absent, r.nulls, r.strings, r.arrays, r.others, r.read_by_job)
+           for r in events.event_key_profile(spark, d).collect()}
+    assert got == expected
