@@ -196,35 +196,40 @@ def event_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_volume_anomaly_model(spark: SparkSession, data_dir: str, z_threshold: float = 3.0,
                                min_days: int = 3) -> DataFrame:
-    """Per host and hour of day, the normal hourly message volume (mean and
-    standard deviation over the days seen, zero-volume days included) and
-    the observed hours that deviate from it by more than ``z_threshold``.
-
-    Output: one row per (host, hour) observed, with its hour-of-day model and
-    a flag; hosts seen on fewer than ``min_days`` days get no flag.
+    """Per host and hour of day, the normal hourly message volume, and the
+    observed hours that deviate strongly from it.
+
+    For each observed (host, hour) the baseline is the same hour of day on
+    the host's other days (leave-one-out, days without messages count as
+    zero), so a spike does not hide itself by inflating its own baseline.
+    The deviation is scaled by the larger of the baseline's standard
+    deviation and the square root of its mean (the noise of a count).  Hosts
+    seen on fewer than ``min_days`` days get no flag.
     """
     e = unique_events(spark, data_dir).where(F.col("datetime_indextime").isNotNull())
     hourly = e.groupBy("host", _epoch_hour(F.col("datetime_indextime")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"))
     hourly = hourly.withColumn("hour_of_day", F.hour("hour")).withColumn("day", F.col("hour").cast("date"))
-    days = hourly.groupBy("host").agg(F.countDistinct("day").alias("days"))
-    model = hourly.groupBy("host", "hour_of_day").agg(
-        F.sum("messages").alias("_s"), F.sum(F.col("messages") * F.col("messages")).alias("_ss"))
-    model = model.join(days, "host").select(
-        "host", "hour_of_day", "days",
-        (F.col("_s") / F.col("days")).alias("expected"),
-        F.sqrt(F.greatest(F.col("_ss") / F.col("days") - (F.col("_s") / F.col("days")) ** 2, F.lit(0.0)))
-        .alias("stddev"),
+    host = Window.partitionBy("host")
+    slot = Window.partitionBy("host", "hour_of_day")
+    x = F.col("messages").cast("double")
+    m = hourly.select(
+        "host", "hour", "hour_of_day", "messages",
+        F.size(F.collect_set("day").over(host)).alias("days"),
+        F.sum(x).over(slot).alias("_s"),
+        F.sum(x * x).over(slot).alias("_q"),
     )
-    j = hourly.join(model, ["host", "hour_of_day"])
-    z = F.when(F.col("stddev") > 0, (F.col("messages") - F.col("expected")) / F.col("stddev"))
-    return j.select(
-        "host", "hour", "hour_of_day", "messages", "expected", "stddev", z.alias("z"),
-        ((F.col("days") >= min_days) & (F.abs(z) > z_threshold)).alias("anomaly"),
+    others = F.col("days") - 1
+    expected = (F.col("_s") - x) / others
+    var = F.greatest((F.col("_q") - x * x) / others - expected * expected, F.lit(0.0))
+    scale = F.greatest(F.sqrt(var), F.sqrt(F.greatest(expected, F.lit(1.0))))
+    z = (x - expected) / scale
+    return m.where(others > 0).select(
+        "host", "hour", "hour_of_day", "messages", expected.alias("expected"), F.sqrt(var).alias("stddev"),
+        z.alias("z"), ((F.col("days") >= min_days) & (F.abs(z) > z_threshold)).alias("anomaly"),
     )
 
 
-
 # --- broker monitoring ------------------------------------------------------------------
 
 def _utc_hour(ts_col):
