@@ -113,3 +113,23 @@ def test_jdbc_round_trip_is_exact_and_appends(spark, data_root, tmp_path):
     assert spark.read.text(str(tmp_path / "dump")).count() == len(expected)
     again = jdbc_round_trip_via(spark, circuits, url, "circuits", properties=props)
     assert again.count() == 2 * len(expected)
+
+
+def test_failure_features_match_single_window(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from loglift.plans.delivery import classified_attempts
+    from loglift.plans.learning import failure_features
+
+    log = spark.read.parquet(os.path.join(data_root, "sf0.01", "delivery_log.parquet"))
+    a = classified_attempts(log).withColumn("failed", (F.col("outcome") != "delivered").cast("double"))
+    w = Window.partitionBy("site_name").orderBy("attempted_at", "attempt_id")
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    simple = a.select(
+        "attempt_id",
+        ((F.coalesce(F.sum("failed").over(prior), F.lit(0.0)) + 1)
+         / (F.count(F.lit(1)).over(prior) + 2)).alias("prior_fail_rate"),
+        F.coalesce(F.lag("failed").over(w), F.lit(0.0)).alias("prev_failed"))
+    got = failure_features(a).select("attempt_id", "prior_fail_rate", "prev_failed")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, simple.collect()))
