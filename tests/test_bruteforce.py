@@ -3,6 +3,7 @@ rules, over the dirty test tables (Python's json and csv modules define the
 parsing the rules describe)."""
 
 import csv
+import re
 import datetime
 import json
 import os
@@ -265,3 +266,66 @@ def test_key_profile_matches_python(spark, data_root, data):
     got = {r.key: (r.present, r.absent, r.nulls, r.strings, r.arrays, r.others, r.read_by_job)
            for r in events.event_key_profile(spark, d).collect()}
     assert got == expected
+
+
+def expected_reason(row):
+    obj = _one_object(row["data"])
+    if obj is None:
+        return "not_json_object"
+    if not isinstance(obj.get("_raw"), str):
+        return "missing_raw"
+    if "_indextime" in obj:
+        ix = obj["_indextime"]
+        if not (type(ix) is int or (isinstance(ix, str) and ix.isascii() and ix.isdigit())):
+            return "bad_indextime"
+    return None
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_quarantine_dedupe_and_call_stats_match_python(spark, data_root, data):
+    d = os.path.join(data_root, data)
+    rows = _rows(d, "event_messages")
+    exp_q = sorted((r["message_id"], r["data"], expected_reason(r)) for r in rows if expected_reason(r))
+    got_q = sorted((r.message_id, r.data, r.reason) for r in events.quarantine_event_messages(spark, d).collect())
+    assert got_q == exp_q
+
+    uniq = _unique_events(d)
+    got_ids = [r.message_id for r in events.dedupe_event_messages(spark, d).collect()]
+    assert sorted(got_ids) == sorted(e["message_id"] for e in uniq)
+
+    calls = {}
+    for e in uniq:
+        if _pair(e["_raw"], "kind") != "svc_call":
+            continue
+        el = _pair(e["_raw"], "elapsed_ms")
+        el = int(el) if el is not None and re.fullmatch(r"-?[0-9]+", el) else None
+        ok = {"true": True, "false": False}.get((_pair(e["_raw"], "ok") or "").lower())
+        calls.setdefault(_pair(e["_raw"], "service"), []).append((e["message_id"], e["host"], ok, el))
+    got = {r.service: r for r in events.service_latency_stats(spark, d).collect()}
+    assert set(got) == set(calls)
+    for svc, cs in calls.items():
+        els = [c[3] for c in cs if c[3] is not None]
+        g = got[svc]
+        assert g.calls == len(cs) and g.failures == sum(c[2] is False for c in cs)
+        assert g.max_elapsed_ms == (max(els) if els else None)
+        assert (g.avg_elapsed_ms is None and not els) or abs(g.avg_elapsed_ms - sum(els) / len(els)) < 1e-9
+
+    flat = sorted(((c[3], m, s, c[1]) for s, cs in calls.items() for c in cs if c[3] is not None for m in [c[0]]),
+                  key=lambda x: (-x[0], x[1].encode()))
+    top = [(r.rank, r.message_id, r.service, r.host, r.elapsed_ms) for r in
+           events.slowest_service_calls(spark, d).orderBy("rank").collect()]
+    assert top == [(i + 1, m, s, h, el) for i, (el, m, s, h) in enumerate(flat[:20])]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_partitioned_event_load_law(spark, data_root, data):
+    from pyspark.sql import functions as F
+
+    from loglift.plans import loads
+
+    d = os.path.join(data_root, data)
+    table = loads.partitioned_event_load(spark, d)
+    back = events.backfill_event_messages(spark, d)
+    assert table.drop("part_date").exceptAll(back).count() == 0 and back.exceptAll(table.drop("part_date")).count() == 0
+    bad = table.where(F.col("part_date").isNotNull() & (F.col("part_date").cast("string") != F.substring("_time", 1, 10)))
+    assert bad.count() == 0
