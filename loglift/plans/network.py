@@ -234,17 +234,30 @@ def circuit_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _day_of(t_s):
+    return F.floor(t_s / F.lit(86400))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str, gap_seconds: int = 900) -> DataFrame:
     """Silences longer than ``gap_seconds`` between an appliance's reports.
 
-    Records are first reduced to distinct (appliance, time) pairs, so the
-    ordered window runs over report times, not over every record.
+    Records are reduced to distinct (appliance, time) pairs, then ordered in
+    two levels so a busy appliance is never ordered in one task: the next
+    report time inside each UTC day comes from a window over that day, and
+    the link from a day's last report to the next day with reports comes
+    from one summary row per (appliance, day).
     """
     b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(F.col("t").isNotNull())
-    times = b.select("applianceName", "t_s").distinct()
-    w = Window.partitionBy("applianceName").orderBy("t_s")
-    nxt = times.withColumn("next_s", F.lead("t_s").over(w))
-    gaps = nxt.where(F.col("next_s") - F.col("t_s") > gap_seconds)
+    times = b.select("applianceName", "t_s").distinct().withColumn("_day", _day_of(F.col("t_s")))
+    in_day = times.withColumn(
+        "next_s", F.lead("t_s").over(Window.partitionBy("applianceName", "_day").orderBy("t_s")))
+    days = times.groupBy("applianceName", "_day").agg(F.min("t_s").alias("_first"), F.max("t_s").alias("_last"))
+    across = days.select(
+        "applianceName", F.col("_last").alias("t_s"),
+        F.lead("_first").over(Window.partitionBy("applianceName").orderBy("_day")).alias("next_s"))
+    pairs = in_day.where(F.col("next_s").isNotNull()).select("applianceName", "t_s", "next_s").unionByName(
+        across.where(F.col("next_s").isNotNull()))
+    gaps = pairs.where(F.col("next_s") - F.col("t_s") > gap_seconds)
     return gaps.select(
         "applianceName",
         epoch_seconds_to_ntz("t_s").alias("gap_start"),
@@ -256,17 +269,32 @@ def reporting_gaps(spark: SparkSession, data_dir: str, gap_seconds: int = 900) -
 def sessionize_site_activity(spark: SparkSession, data_dir: str, idle_seconds: int = 1800) -> DataFrame:
     """Activity sessions per site, split by more than ``idle_seconds`` without records.
 
-    Rows are pre-aggregated per (site, second) before ordering; a session
-    boundary only depends on distinct times, so the window sees one row per
-    report time however many records share it.
+    Rows are pre-aggregated per (site, second).  A time starts a session when
+    the previous report of the site is more than ``idle_seconds`` earlier;
+    inside a UTC day that comes from a window over the day, for a day's
+    first report from the previous day's last report (one summary row per
+    site and day).  Session numbers are prefix sums in the same two levels,
+    so no task orders a whole site.
     """
     b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(F.col("t").isNotNull())
     per_t = b.groupBy("siteName", "t_s").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(_octets()).alias("octets"))
-    w = Window.partitionBy("siteName").orderBy("t_s")
-    flagged = per_t.withColumn(
-        "_new", F.coalesce((F.col("t_s") - F.lag("t_s").over(w)) > idle_seconds, F.lit(True)).cast("int"))
-    sess = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        F.count(F.lit(1)).alias("records"), F.sum(_octets()).alias("octets")).withColumn(
+        "_day", _day_of(F.col("t_s")))
+    in_day = Window.partitionBy("siteName", "_day").orderBy("t_s")
+    flagged = per_t.select("*", F.lag("t_s").over(in_day).alias("_prev"))
+    days = per_t.groupBy("siteName", "_day").agg(F.max("t_s").alias("_last"))
+    by_day = Window.partitionBy("siteName").orderBy("_day")
+    days = days.select("siteName", "_day", F.lag("_last").over(by_day).alias("_prev_day_last"))
+    j = flagged.join(days, ["siteName", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    j = j.withColumn("_new", F.coalesce((F.col("t_s") - prev) > idle_seconds, F.lit(True)).cast("long"))
+    j = j.withColumn("_sid_in", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = j.groupBy("siteName", "_day").agg(F.sum("_new").alias("_day_new"))
+    offsets = starts.select(
+        "siteName", "_day",
+        F.coalesce(F.sum("_day_new").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"))
+    sess = j.join(offsets, ["siteName", "_day"]).withColumn("_sid", F.col("_off") + F.col("_sid_in"))
     return sess.groupBy("siteName", "_sid").agg(
         epoch_seconds_to_ntz(F.min("t_s")).alias("session_start"),
         epoch_seconds_to_ntz(F.max("t_s")).alias("session_end"),
