@@ -69,10 +69,6 @@ def is_json_integer(v: Column, t: Column | None = None) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
 
 
-def is_json_array(v: Column, t: Column | None = None) -> Column:
-    return _type(v, t).startswith("ARRAY")
-
-
 def as_string(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 

@@ -94,20 +94,6 @@ def read_if_present(spark: SparkSession, reader, path: str, empty_schema: str) -
         raise
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Write ``(file_name, line_no, value)`` lines as one text file per ``file_name``.
-
-    Files land under ``folder/file_name=<escaped name>/``; the writer keeps
-    each file's lines in ``line_no`` order.
-    """
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "value")
-        .write.partitionBy("file_name").option("lineSep", "\n").text(folder)
-    )
-
-
 def read_csv_inferred(spark: SparkSession, path: str, schema: str | None = None,
                       null_value: str | None = None) -> DataFrame:
     """Header CSV files with types inferred over the data (or a given DDL schema).
