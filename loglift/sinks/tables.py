@@ -11,6 +11,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,6 +62,16 @@ def write_new_table(df: DataFrame, table: str, partitioned_by: tuple[str, ...] =
     w.saveAsTable(table)
 
 
+def cluster_for_partitions(df: DataFrame, partition_cols: list[str], spread_cols: list) -> DataFrame:
+    """Hash-distribute rows by the table's partition columns plus ``spread_cols``.
+
+    Each task then writes few partitions, so a partitioned write produces
+    roughly one file per (partition, spread value) instead of one per task
+    and partition; the spread columns keep a large partition on many tasks.
+    """
+    return df.repartition(*[F.col(c) for c in partition_cols], *spread_cols)
+
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
