@@ -348,3 +348,18 @@ SELECT hour, deliveries, messages, deliveries - messages AS redeliveries,
        (deliveries - messages) / deliveries AS redelivery_rate
 FROM g
 """
+
+DAILY_PARTITIONED_BANDWIDTH_LOAD_SQL = _TAGGED_FIELDS + f"""
+SELECT file_name, line_no, """ + ", ".join(
+    f"f[{i + 2}] AS {c}" for i, c in enumerate(
+        ["C1", "applianceName", "tenantName", "generateTime", "tenantId", "vsnId", "sentOctets", "recvdOctets",
+         "sessCnt", "mstatsType", "duration", "siteName", "accCktName", "siteId", "accCktId"])) + f""",
+       CAST({_ts(_num('f[5]'))} AS DATE) AS part_date
+FROM l WHERE f[1] = 'bwMonLog' AND len(f) >= 16
+"""
+
+CLONE_EMPTY_PARTITIONED_SQL = """
+SELECT *, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS part_date FROM event_messages WHERE false
+"""
+
+JDBC_ROUND_TRIP_SQL = "SELECT * FROM site_circuits"
