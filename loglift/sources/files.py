@@ -9,6 +9,8 @@ combined to find each split's offset in its file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -73,9 +75,11 @@ def number_lines(raw: DataFrame, base_path: str) -> DataFrame:
         "_path", "_block", "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"),
     )
-    prefix = base_path.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_path"), "^file:", "")
-    base = prefix.replace("file:", "")
+    # Scan paths are URL-encoded URIs; decode them (a literal '+' must stay
+    # '+') and drop a local-file scheme so names compare with ``base_path``.
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_replace(decoded, r"\Afile:(//)?", "")
+    base = re.sub(r"\Afile:(//)?", "", base_path.rstrip("/")) + "/"
     return raw.join(offsets, ["_path", "_block"]).select(
         F.when(F.startswith(rel, F.lit(base)), F.substring(rel, len(base) + 1, 1 << 30))
         .otherwise(rel).alias("file_name"),
