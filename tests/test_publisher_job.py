@@ -73,3 +73,31 @@ def test_event_load_appends_and_quarantines(spark):
     load_events(msgs, db)
     assert spark.table(f"{db}.events").count() == 4
     assert spark.table(f"{db}.events_quarantine").where(F.col("reason") == "not_json_object").count() == 2
+
+
+def test_alerts_are_sent_to_the_channel(spark, table_dir):
+    from loglift.plans.delivery import delivery_alerts
+    from loglift.sinks.http import notify
+
+    t0 = datetime.datetime(2026, 3, 10, tzinfo=datetime.timezone.utc)
+    rows = [(1, "FIN-1", t0, 3, 100, 500, "HTTP 500", "http://collector.invalid/a"),
+            (2, "FIN-1", t0, 3, 100, 201, None, "http://collector.invalid/a"),
+            (3, "FIN-2", t0, 3, 100, None, "connection refused", "http://collector.invalid/a")]
+    d = table_dir("delivery_log", rows, "attempt_id long, site_name string, attempted_at timestamp, "
+                  "n_records int, payload_bytes long, http_status int, error string, endpoint string")
+
+    def channel(url, body, headers, timeout):
+        """Made up for the test: the channel accepts everything except FIN-2's alert."""
+        import json as js
+
+        return 500 if js.loads(body)["site_name"] == "FIN-2" else 204
+
+    sent = {json_site(r.alert): r for r in notify(delivery_alerts(spark, d), "http://chat.invalid/hook", channel).collect()}
+    assert sent["FIN-1"].http_status == 204 and sent["FIN-1"].error is None
+    assert sent["FIN-2"].error == "HTTP 500"
+
+
+def json_site(text):
+    import json
+
+    return json.loads(text)["site_name"]
