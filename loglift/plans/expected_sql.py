@@ -363,3 +363,27 @@ SELECT *, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS part_date FROM event_
 """
 
 JDBC_ROUND_TRIP_SQL = "SELECT * FROM site_circuits"
+
+
+def _last(key: str) -> str:
+    return f"list_filter(kv, lambda e: e.k = '{key}')[-1].v"
+
+
+RAW_BANDWIDTH_RECORDS_SQL = _RAW_FIELDS + """, h AS (
+  SELECT *, string_split(f[1], ' ') AS tok FROM l
+), k AS (
+  SELECT file_name, line_no,
+         list_transform(list_filter(f[2:], lambda x: contains(x, '=')),
+                        lambda x: {'k': """ + _LSTRIP.format(x="split_part(x, '=', 1)") + """,
+                                   'v': split_part(x, '=', 2)}) AS kv
+  FROM h WHERE len(tok) >= 5 AND tok[5] = 'bwMonLog'
+)
+SELECT file_name, line_no, """ + f"""{_last('applianceName')} AS appliance_name,
+       coalesce({_last('siteName')}, {_last('localSiteName')}) AS site_name,
+       coalesce({_last('accCktName')}, {_last('localAccCktName')}) AS acc_ckt_name,
+       {_last('ruleName')} AS rule_name,
+       {_ts(_num(_last('generateTime')))} AS generate_time,
+       {_num(_last('sentOctets'))} AS sent_octets,
+       {_num(_last('recvdOctets'))} AS recvd_octets
+FROM k WHERE {_last('siteName')} IS NOT NULL OR {_last('localSiteName')} IS NOT NULL
+"""
