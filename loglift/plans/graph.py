@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loglift.layouts import LOCAL
 from loglift.operators.tagged import branch
+from loglift.sinks.tables import checkpointed
 from loglift.sources.files import read_table
 
 
@@ -23,7 +24,7 @@ def _local_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loglift.operators.documents import BAD, GOOD, SKIPPED, chunked_documents, publisher_rows, site_documents
 from loglift.sinks.http import Transport, alerts_for, post_documents
+from loglift.sinks.tables import checkpointed
 from loglift.sources.files import LINE_SCHEMA, read_if_present, read_table
 
 RAW = "raw_log_lines"
@@ -22,7 +23,7 @@ def _good(lines: DataFrame) -> DataFrame:
     the records are a small share of all lines, so storing them once is
     cheaper than parsing every line twice.
     """
-    return publisher_rows(lines).where(F.col("status") == GOOD).checkpoint(eager=True)
+    return checkpointed(publisher_rows(lines).where(F.col("status") == GOOD))
 
 
 def publish_site_batches(spark: SparkSession, data_dir: str) -> DataFrame:
