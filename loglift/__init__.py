@@ -1,0 +1 @@
+"""loglift: PySpark jobs for ingesting, checking and delivering network and application logs."""

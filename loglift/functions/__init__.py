@@ -1,0 +1 @@
+"""Column expressions: delimited text, numbers and times, JSON values."""

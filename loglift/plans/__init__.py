@@ -1,0 +1 @@
+"""Jobs and reports, each a function of (spark, data_dir)."""

@@ -1,0 +1 @@
+"""Sinks: catalog tables, HTTP delivery and notification, JDBC."""

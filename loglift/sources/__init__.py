@@ -1,0 +1 @@
+"""Sources: line-numbered text, CSV, Parquet tables, JDBC, literal records."""
