@@ -79,14 +79,16 @@ def wide_projection(classified: DataFrame, layouts=TAGGED_LAYOUTS) -> DataFrame:
     tables = [lay.table for lay in layouts]
     cols = [F.col("outcome").alias("target"), F.col("file_name"), F.col("line_no")]
     for name in wide_tagged_columns(layouts):
-        expr: Column | None = None
+        # Group the tables holding this column by its position, so a column
+        # at one position in every table is a single test, not one per table.
+        by_pos: dict[tuple[int, bool], list[str]] = {}
         for lay in layouts:
-            if name not in lay.columns:
-                continue
-            v = field(f, 1 + lay.columns.index(name))
-            if name in lay.integer_columns:
-                v = strict_long(v)
-            cond = F.col("outcome") == F.lit(lay.table)
+            if name in lay.columns:
+                by_pos.setdefault((1 + lay.columns.index(name), name in lay.integer_columns), []).append(lay.table)
+        expr: Column | None = None
+        for (pos, integer), owners in by_pos.items():
+            v = strict_long(field(f, pos)) if integer else field(f, pos)
+            cond = F.col("outcome").isin(owners)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         cols.append(expr.alias(name))
     return classified.where(F.col("outcome").isin(tables)).select(*cols)
