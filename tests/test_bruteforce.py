@@ -73,7 +73,8 @@ def test_backfill_matches_python(spark, data_root, data):
     d = os.path.join(data_root, data)
     expected = [e for e in (expected_event(r) for r in _rows(d, "event_messages")) if e is not None]
     got = [r.asDict() for r in events.backfill_event_messages(spark, d).collect()]
-    key = lambda r: json.dumps(r, sort_keys=True, default=str)
+    def key(r):
+        return json.dumps(r, sort_keys=True, default=str)
     assert sorted(map(key, got)) == sorted(map(key, expected))
 
 
