@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from loglift.llm.word_cache import WordCache, id_lists
 from loglift.llm.words import mix
@@ -157,7 +158,7 @@ def encode_texts(documents: DataFrame, table: PieceTable) -> DataFrame:
                 first = to
 
     plain = documents.drop("piece_ids")
-    return plain.mapInArrow(batches, type(plain.schema)([*plain.schema.fields]).add("piece_ids", "array<int>"))
+    return plain.mapInArrow(batches, type(plain.schema)([*plain.schema.fields]).add("piece_ids", ArrayType(IntegerType())))
 
 
 def decode_texts(encoded: DataFrame, table: PieceTable) -> DataFrame:

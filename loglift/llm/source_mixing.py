@@ -95,6 +95,18 @@ def mix_sources(documents: DataFrame, seed: int = 5, weights: tuple[int, ...] =
         "doc_id", "size", "source", "source_size", "target", "text_hash", (F.col("epochs") + F.col("extra")).cast("int").alias("copies"))
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken."""
+    copies = mix_sources(documents).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    copies = copies.where("copies > 0").toDF("mixed_id", "mixed_hash", "copies", "rows")
+    found = documents.withColumn("text_hash", F.xxhash64("text")).join(
+        copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("text_hash") == F.col("mixed_hash")))
+    # Equal rows share their copies: the first ones take what doesn't divide evenly.
+    nth = F.row_number().over(W.partitionBy("mixed_id", "mixed_hash").orderBy("mixed_hash"))
+    times = F.floor(F.col("copies") / F.col("rows")) + (F.col("nth") <= F.col("copies") % F.col("rows")).cast("int")
+    return found.withColumn("nth", nth).select(*documents.columns, F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy")).drop("copy")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from each document."""
     mixed = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text"))
