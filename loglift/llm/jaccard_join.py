@@ -75,7 +75,7 @@ def _summary_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             sets = [(len(s), _set_hash(s)) for s in _sets(part, hasher)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.drop_columns(["text"]).slice(part.first, len(part)).columns, pa.array([n for n, _ in sets], pa.int64()),
-                 pa.array([h for _, h in sets], pa.int64())], ["doc_id", "text_hash", "n_shingles", "set"])
+                 pa.array([h for _, h in sets], pa.int64())], ["doc_id", "row_hash", "n_shingles", "set"])
 
 
 def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,17 +179,17 @@ def _family_links(members: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, component, text_hash`` for every row of ``documents``.
+    """``doc_id, n_shingles, component_id, component, row_hash`` for every row of ``documents``.
 
     ``component_id`` is the least ``doc_id`` that links lead to.  Texts without words
     have no shingles and link with nothing, also not with each other; shorter texts than
     a shingle have one, all their words.  Null ids name a component only if it has no other; ``component`` is
-    a number that is never null, except without words.
+    a number that is never null, except without words.  ``row_hash`` is that of id and text.
     """
     texts = documents.select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    hashed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    docs = checkpointed(hashed.mapInArrow(_summary_batches, f"doc_id {kind}, text_hash long, n_shingles long, set long"))
+    hashed = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), "text")
+    docs = checkpointed(hashed.mapInArrow(_summary_batches, f"doc_id {kind}, row_hash long, n_shingles long, set long"))
     sizes = docs.where("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("first_id"))
 
     # Listed shingles that two different sets have, with the number of documents that list them.
@@ -237,19 +237,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = named.join(names, "group").select("set", "component_id", F.col("group").alias("component"))
     return docs.join(named, "set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        "component", "text_hash")
+        "component", "row_hash")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one row of each group, that with the least id; all rows without words stay."""
     groups = near_duplicate_groups(documents)
     first = groups.where("component IS NOT NULL").groupBy("component").agg(
-        F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
-    kept = first.select("kept.*", F.lit(True).alias("once")).union(
-        groups.where("component IS NULL").select("doc_id", "text_hash", F.lit(False)).distinct()).toDF("kept_id", "kept_hash", "once")
-    found = documents.withColumn("text_hash", F.xxhash64("text")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
-    equal = W.partitionBy("kept_id", "kept_hash").orderBy("kept_hash")
+        F.min_by("row_hash", F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("row_hash"))
+    kept = first.select("row_hash", F.lit(True).alias("once")).union(
+        groups.where("component IS NULL").select("row_hash", F.lit(False)).distinct())
+    found = documents.withColumn("row_hash", F.xxhash64("doc_id", "text")).join(kept, "row_hash")
+    equal = W.partitionBy("row_hash").orderBy("row_hash")
     return found.withColumn("nth", F.row_number().over(equal)).where("nth = 1 OR NOT once").select(*documents.columns)
 
 

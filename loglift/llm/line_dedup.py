@@ -53,16 +53,15 @@ def remove_boilerplate(documents: DataFrame, boilerplate: DataFrame) -> DataFram
     characters.  Null texts stay null, every row stays, and other columns are kept.
     """
     plain = documents.drop("removed_lines")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    lines = plain.select(key.alias("doc"), F.length("text").alias("n_chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    lines = lines.select("doc", "n_chars", "pos", F.length("raw").alias("chars"),
+    row_hash = F.xxhash64("doc_id", "text").alias("row_hash")
+    lines = plain.select(row_hash, F.length("text").alias("n_chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
+    lines = lines.select("row_hash", "n_chars", "pos", F.length("raw").alias("chars"),
                          F.xxhash64(F.btrim("raw", F.lit(" \t\n\x0b\f\r"))).alias("line"))
-    found = (lines.join(boilerplate.select("line"), "line").groupBy("doc", "n_chars")
+    found = (lines.join(boilerplate.select("line"), "line").groupBy("row_hash", "n_chars")
              .agg(F.collect_set("pos").alias("places"), F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("rows")))
     # Equal rows share their places, so the characters are scaled back to one copy.
-    found = (found.where(2 * F.col("chars") * F.size("places") / F.col("rows") <= F.col("n_chars"))
-             .select(F.col("doc.doc_id").alias("found_id"), F.col("doc.text_hash").alias("found_hash"), "places"))
-    joined = plain.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash")), "left")
+    found = found.where(2 * F.col("chars") * F.size("places") / F.col("rows") <= F.col("n_chars")).select("row_hash", "places")
+    joined = plain.withColumn("row_hash", row_hash).join(found, "row_hash", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     return joined.select(
         *(F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
@@ -70,6 +69,7 @@ def remove_boilerplate(documents: DataFrame, boilerplate: DataFrame) -> DataFram
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that five or more sources carry."""
+    """What every document keeps without the lines that five or more sources carry: characters and checksum."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    return remove_boilerplate(documents, boilerplate_lines(documents)).select("doc_id", "removed_lines", "text")
+    return remove_boilerplate(documents, boilerplate_lines(documents)).select(
+        "doc_id", "removed_lines", F.length("text").alias("kept_chars"), F.sha2("text", 256).alias("kept_sha256"))

@@ -59,14 +59,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def mix_sources(documents: DataFrame, seed: int = 5, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                 max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """How often each document is taken: ``doc_id, size, source, source_size, target, text_hash, copies``.
+    """How often each document is taken: ``doc_id, size, source, source_size, target, row_hash, copies``.
 
     Keys come from a hash of id and text, so reruns agree.  Equal rows have equal keys; which of them is
     taken makes no difference.  Documents without words are never taken beyond whole epochs.
     """
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     slim = checkpointed(documents.select(
-        "doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"),
+        "doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("row_hash"),
         (-F.log(unit) / quality(F.col("text"))).alias("key")))
 
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count(F.lit(1)))).alias("n_blocks"))
@@ -85,24 +85,22 @@ def mix_sources(documents: DataFrame, seed: int = 5, weights: tuple[int, ...] =
     docs = docs.join(last, F.col("source").eqNullSafe(F.col("of_source")), "left")
 
     inside = docs.where("block = last_block")
-    so_far = W.partitionBy("source", "block").orderBy("key", "doc_id", "text_hash").rowsBetween(W.unboundedPreceding, -1)
+    so_far = W.partitionBy("source", "block").orderBy("key", "doc_id", "row_hash").rowsBetween(W.unboundedPreceding, -1)
     reached = F.col("ahead") + F.coalesce(F.sum("size").over(so_far), F.lit(0))
     # The document in which the budget ends is taken if that comes nearer to the target than leaving it.
     inside = inside.withColumn("extra", (reached + F.col("size") / 2 <= F.col("rest")).cast("int"))
     outside = docs.where("last_block IS NULL OR block != last_block").withColumn(
         "extra", F.coalesce(F.col("block") < F.col("last_block"), F.lit(False)).cast("int"))
     return inside.unionByName(outside).select(
-        "doc_id", "size", "source", "source_size", "target", "text_hash", (F.col("epochs") + F.col("extra")).cast("int").alias("copies"))
+        "doc_id", "size", "source", "source_size", "target", "row_hash", (F.col("epochs") + F.col("extra")).cast("int").alias("copies"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
-    copies = mix_sources(documents).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
-    copies = copies.where("copies > 0").toDF("mixed_id", "mixed_hash", "copies", "rows")
-    found = documents.withColumn("text_hash", F.xxhash64("text")).join(
-        copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("text_hash") == F.col("mixed_hash")))
+    copies = mix_sources(documents).groupBy("row_hash").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0")
+    found = documents.withColumn("row_hash", F.xxhash64("doc_id", "text")).join(copies, "row_hash")
     # Equal rows share their copies: the first ones take what doesn't divide evenly.
-    nth = F.row_number().over(W.partitionBy("mixed_id", "mixed_hash").orderBy("mixed_hash"))
+    nth = F.row_number().over(W.partitionBy("row_hash").orderBy("row_hash"))
     times = F.floor(F.col("copies") / F.col("rows")) + (F.col("nth") <= F.col("copies") % F.col("rows")).cast("int")
     return found.withColumn("nth", nth).select(*documents.columns, F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy")).drop("copy")
 
