@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from loglift.llm.word_cache import WordCache, id_lists
-from loglift.llm.words import mix
+from loglift.llm.words import mix, row_slices
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Texts are encoded a slice of about so many characters at a time.
-SLICE_CHARS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C1B)
 
 
@@ -146,16 +144,12 @@ def encode_texts(documents: DataFrame, table: PieceTable) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(table.encode_words)
         for batch in parts:
-            texts = [SPACE + t.replace(" ", SPACE) if t else "" for t in batch.column("text").to_pylist()]
-            first, sizes = 0, np.cumsum([len(t) for t in texts])
-            while first < len(texts):
-                done = sizes[first - 1] if first else 0
-                to = max(first + 1, int(np.searchsorted(sizes, done + SLICE_CHARS, side="right")))
-                words = [_WORD.findall(t) for t in texts[first:to]]
+            for first, to in row_slices(batch.column("text")):
+                rows = batch.slice(first, to - first)
+                words = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in rows.column("text").to_pylist()]
                 cache.learn(w for found in words for w in found)
-                ids = [cache.ids(found) for found in words]
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, to - first).columns, id_lists(ids)], [*batch.schema.names, "piece_ids"])
-                first = to
+                ids = id_lists([cache.ids(found) for found in words])
+                yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*batch.schema.names, "piece_ids"])
 
     plain = documents.drop("piece_ids")
     return plain.mapInArrow(batches, type(plain.schema)([*plain.schema.fields]).add("piece_ids", ArrayType(IntegerType())))

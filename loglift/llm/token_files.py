@@ -18,18 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.llm.word_cache import WordCache, id_lists
+from loglift.llm.words import row_slices
 from loglift.sinks.tables import shared_dir, unique_name
 
 MAX_BITS = 18
 BLOCK_IDS = 512
 #: Documents are grouped in segments of about so many ids.
 SEGMENT_IDS = 1 << 19
-SLICE_BYTES = 1 << 20
 END_ID = 2
 _WHITE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
@@ -141,18 +142,16 @@ def tokenize_sorted(documents: DataFrame, tokenizer: str) -> DataFrame:
         cache, end, before = _word_cache(tokenizer), np.int32(END_ID).tobytes(), 0
         part = TaskContext.get().partitionId()
         for batch in parts:
-            texts = batch.column("text").fill_null("").cast(pa.binary()).to_pylist()
-            sizes, first = np.cumsum([len(t) for t in texts]), 0
-            while first < len(texts):
-                to = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + SLICE_BYTES, side="right")))
-                words = [[w for w in t.translate(_WHITE).decode().split(" ") if w] for t in texts[first:to]]
+            for first, to in row_slices(batch.column("text")):
+                texts = batch.column("text").slice(first, to - first).fill_null("").cast(pa.binary()).to_pylist()
+                words = [[w for w in t.translate(_WHITE).decode().split(" ") if w] for t in texts]
                 cache.learn(w for found in words for w in found)
                 ids = [cache.ids(found) + end for found in words]
                 counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(before + np.cumsum(counts) - counts),
                      batch.column("doc_id").slice(first, to - first), id_lists(ids)], ["part", "before", "doc_id", "ids"])
-                before, first = before + int(counts.sum()), to
+                before += int(counts.sum())
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
@@ -164,7 +163,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for part in batch.column("part").unique().to_pylist():
-            rows = batch.filter(pa.compute.equal(batch.column("part"), part))
+            rows = batch.filter(pc.equal(batch.column("part"), part))
             found = np.bincount(rows.column("ids").flatten().to_numpy())
             old = counts.get(part, np.zeros(0, dtype=np.int64))
             total = np.zeros(max(len(old), len(found)), dtype=np.int64)

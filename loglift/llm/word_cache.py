@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-MOST_WORDS = 600_000
+MOST_WORDS = 300_000
 AT_ONCE = 8192
 
 
@@ -24,11 +24,10 @@ class WordCache(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Encodes those of the words that are not known yet, many at once."""
-        new = set(words).difference(self)
-        if len(self) + len(new) > self._most:
+        words = set(words)
+        if len(self) + len(words.difference(self)) > self._most:
             self.clear()
-            new = set(words)
-        new = list(new)
+        new = list(words.difference(self))
         for start in range(0, len(new), AT_ONCE):
             some = new[start: start + AT_ONCE]
             self.update(zip(some, self._encode(some)))

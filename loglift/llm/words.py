@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
@@ -51,22 +52,26 @@ class TextSlice:
         return len(self.offsets) - 1
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Splits an Arrow string column into slices; a null text is an empty one."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    n = len(texts)
-    if not n:
-        return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + n + 1]
-    raw = texts.buffers()[2]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, dtype=np.uint8)
+def row_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last row (exclusive) of the slices of an Arrow string column."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
-    while at < n:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + slice_bytes, side="right")) - 1)
-        yield TextSlice(at, data[offsets[at]: offsets[to]], offsets[at: to + 1] - offsets[at])
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + slice_bytes, side="right")))
+        yield at, to
         at = to
 
 
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """Splits an Arrow string column into slices; a null text is an empty one."""
+    for at, to in row_slices(texts, slice_bytes):
+        part = texts.slice(at, to - at).cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(part.buffers()[1], dtype=np.int64)[part.offset: part.offset + to - at + 1]
+        raw = part.buffers()[2]
+        data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, dtype=np.uint8)
+        yield TextSlice(at, data[offsets[0]: offsets[-1]], offsets - offsets[0])
+
+
 @dataclass
 class Words:
     starts: np.ndarray    # first byte of each word
