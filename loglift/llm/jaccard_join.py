@@ -247,9 +247,9 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min_by("row_hash", F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("row_hash"))
     kept = first.select("row_hash", F.lit(True).alias("once")).union(
         groups.where("component IS NULL").select("row_hash", F.lit(False)).distinct())
-    found = documents.withColumn("row_hash", F.xxhash64("doc_id", "text")).join(kept, "row_hash")
+    found = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_hash")).join(kept, "row_hash")
     equal = W.partitionBy("row_hash").orderBy("row_hash")
-    return found.withColumn("nth", F.row_number().over(equal)).where("nth = 1 OR NOT once").select(*documents.columns)
+    return found.withColumn("nth", F.row_number().over(equal)).where("nth = 1 OR NOT once").select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

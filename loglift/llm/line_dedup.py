@@ -61,10 +61,10 @@ def remove_boilerplate(documents: DataFrame, boilerplate: DataFrame) -> DataFram
              .agg(F.collect_set("pos").alias("places"), F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("rows")))
     # Equal rows share their places, so the characters are scaled back to one copy.
     found = found.where(2 * F.col("chars") * F.size("places") / F.col("rows") <= F.col("n_chars")).select("row_hash", "places")
-    joined = plain.withColumn("row_hash", row_hash).join(found, "row_hash", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
+    joined = plain.select(F.struct("*").alias("row"), row_hash).join(found, "row_hash", "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     return joined.select(
-        *(F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
+        *(F.when(F.col("places").isNull(), F.col("row.text")).otherwise(kept).alias("text") if c == "text" else F.col(f"row.`{c}`")
           for c in plain.columns), F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("removed_lines"))
 
 

@@ -98,11 +98,11 @@ def mix_sources(documents: DataFrame, seed: int = 5, weights: tuple[int, ...] =
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
     copies = mix_sources(documents).groupBy("row_hash").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0")
-    found = documents.withColumn("row_hash", F.xxhash64("doc_id", "text")).join(copies, "row_hash")
+    found = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_hash")).join(copies, "row_hash")
     # Equal rows share their copies: the first ones take what doesn't divide evenly.
     nth = F.row_number().over(W.partitionBy("row_hash").orderBy("row_hash"))
     times = F.floor(F.col("copies") / F.col("rows")) + (F.col("nth") <= F.col("copies") % F.col("rows")).cast("int")
-    return found.withColumn("nth", nth).select(*documents.columns, F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy")).drop("copy")
+    return found.withColumn("nth", nth).select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
