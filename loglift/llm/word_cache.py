@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-MOST_WORDS = 300_000
+MOST_WORDS = 150_000
 AT_ONCE = 8192
 
 
