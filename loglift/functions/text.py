@@ -17,8 +17,8 @@ def epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-# Largest epoch second that still maps to a year below 10000.
-_MAX_EPOCH_SECONDS = 253402300799
+# Timestamps count microseconds in 64 bits; these epoch seconds fit on either side.
+_MAX_EPOCH_SECONDS = 9_223_372_036_853
 
 # An "integer" in log text: optional minus sign plus ASCII digits, nothing else.
 STRICT_INTEGER_PATTERN = r"\A-?[0-9]+\z"
@@ -69,7 +69,7 @@ def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
     """
     s = col_of(seconds)
     return F.when(
-        F.abs(s) <= F.lit(_MAX_EPOCH_SECONDS),
+        s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
         F.timestamp_add("SECOND", s, epoch_ntz()),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglift.layouts import LOCAL
+from loglift.operators.components import connected_components
 from loglift.operators.tagged import branch
 from loglift.sinks.tables import checkpointed
 from loglift.sources.files import read_table
@@ -27,34 +28,6 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 5) -> DataFrame:
-    """``(vertex, component)``, the component being the least vertex name in it.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    least label among itself and its neighbours, then the label of that
-    label, which halves the remaining distance on long chains.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _checkpoint(und.distinct())
-    labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v"))
-    labels = _checkpoint(labels)
-    for i in range(max_rounds):
-        neigh = und.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nl"))
-        step = labels.join(neigh.withColumnRenamed("src", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label"))
-        jumped = _checkpoint(jumped) if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")
-
-
 def site_connectivity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site on a local-to-remote edge with its component and component size."""
     comp = connected_components(_local_edges(spark, data_dir))
@@ -63,12 +36,8 @@ def site_connectivity_components(spark: SparkSession, data_dir: str) -> DataFram
         F.col("vertex").alias("site_name"), "component", "component_size")
 
 
-# Edge tables up to this many rows are broadcast to every step's join.
-BROADCAST_EDGE_ROWS = 2_000_000
-
-
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 400, steps_per_checkpoint: int = 6) -> DataFrame:
+                      steps_per_checkpoint: int = 6) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, w)``; the rank of
     vertices without outgoing edges is spread evenly.  Returns ``(vertex, rank)``
     with ranks summing to 1.
@@ -78,8 +47,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     vertices simply have no outgoing transitions.  Each step therefore reads
     the previous vector once (a join and an aggregation), several steps are
     chained between reliable checkpoints, and the vector is normalised once at
-    the end.  The transition table is broadcast to the joins when its row
-    count is below ``BROADCAST_EDGE_ROWS``; larger graphs shuffle it.
+    the end.  Steps go on until the ranks change by less than ``tol`` in sum;
+    each shrinks the change by the damping factor, so they end.
     """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -89,19 +58,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "vertex string, rank double")
-    if trans.count() <= BROADCAST_EDGE_ROWS:
-        trans = F.broadcast(trans)
     base = (1 - damping) / n
     x = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("x")))
-    rounds = 0
-    while rounds < max_iter:
+    while True:
         prev = x
         for _ in range(steps_per_checkpoint):
             contrib = x.withColumnRenamed("v", "src").join(trans, "src").groupBy("dst").agg(
                 F.sum(F.col("x") * F.col("p")).alias("c"))
             x = verts.join(contrib.withColumnRenamed("dst", "v"), "v", "left").select(
                 "v", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x"))
-            rounds += 1
         x = _checkpoint(x)
         delta = x.join(prev.withColumnRenamed("x", "old"), "v").agg(
             F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]

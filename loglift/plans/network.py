@@ -45,7 +45,7 @@ def typed_rows(lines: DataFrame, layout) -> DataFrame:
 
 
 def _octets():
-    return nz("sent") + nz("recvd")
+    return F.try_add(nz("sent"), nz("recvd"))
 
 
 # --- per-site and per-tenant totals -------------------------------------------------
@@ -54,8 +54,8 @@ def site_bandwidth_totals_of(lines: DataFrame) -> DataFrame:
     b = bandwidth_records(lines)
     return b.groupBy("siteName").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("sent").alias("sent_octets"),
-        F.sum("recvd").alias("recvd_octets"),
+        F.try_sum("sent").alias("sent_octets"),
+        F.try_sum("recvd").alias("recvd_octets"),
         F.sum("sessions").alias("sessions"),
         F.min("t").alias("first_time"),
         F.max("t").alias("last_time"),
@@ -76,9 +76,9 @@ def hourly_site_bandwidth_of(lines: DataFrame) -> DataFrame:
     b = bandwidth_records(lines).where(F.col("t").isNotNull())
     return b.groupBy("siteName", hour_start(F.col("t_s")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("sent").alias("sent_octets"),
-        F.sum("recvd").alias("recvd_octets"),
-        F.sum(_octets()).alias("octets"),
+        F.try_sum("sent").alias("sent_octets"),
+        F.try_sum("recvd").alias("recvd_octets"),
+        F.try_sum(_octets()).alias("octets"),
     )
 
 
@@ -92,7 +92,7 @@ def tenant_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(F.col("t").isNotNull())
     return b.groupBy("tenantName", F.col("t").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(_octets()).alias("octets"),
+        F.try_sum(_octets()).alias("octets"),
         F.countDistinct("siteName").alias("sites"),
     )
 
@@ -100,7 +100,7 @@ def tenant_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sites_by_traffic(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` sites with most octets in each tenant (ties: site name)."""
     b = bandwidth_records(read_table(spark, data_dir, TAGGED))
-    per_site = b.groupBy("tenantName", "siteName").agg(F.sum(_octets()).alias("octets"))
+    per_site = b.groupBy("tenantName", "siteName").agg(F.try_sum(_octets()).alias("octets"))
     w = Window.partitionBy("tenantName").orderBy(F.col("octets").desc(), F.col("siteName").asc())
     return (
         per_site.withColumn("rank", F.row_number().over(w))
@@ -114,7 +114,7 @@ def tenant_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bandwidth_records(read_table(spark, data_dir, TAGGED))
     r = b.rollup("tenantName", "siteName").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(_octets()).alias("octets"),
+        F.try_sum(_octets()).alias("octets"),
         F.grouping_id().alias("_g"),
     )
     level = F.when(F.col("_g") == 0, "site").when(F.col("_g") == 1, "tenant").otherwise("all")
@@ -127,8 +127,8 @@ def rule_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's share of its site's rule-classified octets."""
     r = typed_rows(read_table(spark, data_dir, TAGGED), RULE)
     per_rule = r.groupBy("siteName", "ruleName").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(_octets()).alias("octets"))
-    site_total = F.sum("octets").over(Window.partitionBy("siteName"))
+        F.count(F.lit(1)).alias("records"), F.try_sum(_octets()).alias("octets"))
+    site_total = F.try_sum("octets").over(Window.partitionBy("siteName"))
     return per_rule.select(
         "siteName", "ruleName", "records", "octets",
         F.when(site_total != 0, F.col("octets") / site_total).alias("share"),
@@ -139,8 +139,8 @@ def local_traffic_pairs(lines: DataFrame) -> DataFrame:
     loc = typed_rows(lines, LOCAL)
     return loc.groupBy("localSiteName", "remoteSiteName").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(nz("sent")).alias("sent_octets"),
-        F.sum(nz("recvd")).alias("recvd_octets"),
+        F.try_sum(nz("sent")).alias("sent_octets"),
+        F.try_sum(nz("recvd")).alias("recvd_octets"),
         F.countDistinct("ruleName").alias("rules"),
     )
 
@@ -177,7 +177,7 @@ def circuit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(F.col("t").isNotNull())
     daily = b.groupBy(
         "siteName", F.trim(F.col("accCktName")).alias("ckt"), F.col("t").cast("date").alias("day")
-    ).agg(F.count(F.lit(1)).alias("records"), F.sum(_octets()).alias("octets"))
+    ).agg(F.count(F.lit(1)).alias("records"), F.try_sum(_octets()).alias("octets"))
     circuits = read_table(spark, data_dir, CIRCUITS).select(
         "circuit_id", "site_name", "acc_ckt_name", "bandwidth_mbps")
     j = daily.join(
@@ -278,7 +278,7 @@ def sessionize_site_activity(spark: SparkSession, data_dir: str, idle_seconds: i
     """
     b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(F.col("t").isNotNull())
     per_t = b.groupBy("siteName", "t_s").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(_octets()).alias("octets")).withColumn(
+        F.count(F.lit(1)).alias("records"), F.try_sum(_octets()).alias("octets")).withColumn(
         "_day", _day_of(F.col("t_s")))
     in_day = Window.partitionBy("siteName", "_day").orderBy("t_s")
     flagged = per_t.select("*", F.lag("t_s").over(in_day).alias("_prev"))
@@ -299,7 +299,7 @@ def sessionize_site_activity(spark: SparkSession, data_dir: str, idle_seconds: i
         epoch_seconds_to_ntz(F.min("t_s")).alias("session_start"),
         epoch_seconds_to_ntz(F.max("t_s")).alias("session_end"),
         F.sum("records").alias("records"),
-        F.sum("octets").alias("octets"),
+        F.try_sum("octets").alias("octets"),
     ).drop("_sid")
 
 
