@@ -1,10 +1,10 @@
 """Column expressions over JSON message bodies.
 
-Message bodies are parsed once into a struct whose fields are ``variant``
-values.  A ``variant`` field keeps the three facts the event rules need:
-whether the key was present (the field is SQL NULL only when absent), whether
-it was JSON ``null`` (``is_variant_null``), and its JSON type.  When a key is
-repeated the struct parser keeps the last occurrence.
+A body is parsed once into a ``variant``.  Its values keep the three facts the
+event rules need: whether the key was present (the value is SQL NULL only when
+absent), whether it was JSON ``null``, and its JSON type.  When a key is
+repeated, at any depth, the last occurrence counts.  A ``variant`` holds the
+value of a number, not its notation, so number text is taken from the body.
 """
 
 from __future__ import annotations
@@ -12,25 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglift.functions.text import col_of
-
-# Field that receives text which does not parse as a JSON object.
-CORRUPT = "_corrupt_record"
+from loglift.functions.text import STRICT_INTEGER_PATTERN, col_of, compute_once
 
 # Python's repr() escapes these ASCII control characters as \xNN.
 _ASCII_CONTROL = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]"
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
-def parse_object(data: Column | str, keys) -> Column:
-    """Struct of ``keys`` (each a ``variant``) from a JSON object text.
+def number_texts(data: Column | str, values: dict[str, tuple[Column, Column]]) -> Column:
+    """Struct of top-level numbers of a JSON object as they are written, from
+    ``values``: key -> (value, type name).
 
-    Single-quoted pseudo-JSON is not accepted.  Text that is not a JSON
-    object (malformed, an array, a scalar) lands in the ``_corrupt_record`` field;
-    empty text gives NULL.
+    NULL when no value needs it: plain integers print as they are written.
     """
-    schema = "struct<" + ",".join([f"`{k}`:variant" for k in keys] + [f"{CORRUPT}:string"]) + ">"
-    return F.from_json(col_of(data), schema, {
-        "allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    def differs(v: Column, t: Column) -> Column:
+        return t.startswith("D") | ((t == "BIGINT") & (F.to_json(v) == "0"))  # DECIMAL, DOUBLE, or minus zero
+
+    needed = F.exists(F.array(*[differs(v, t) for v, t in values.values()]), lambda x: F.coalesce(x, F.lit(False)))
+    quoted = F.regexp_replace(col_of(data), _NEXT_NUMBER, '$1"$2"')
+    return F.when(needed, F.from_json(quoted, ", ".join(f"`{k}` string" for k in values)))
 
 
 def is_single_object(data: Column | str, parsed: Column) -> Column:
@@ -45,46 +47,31 @@ def is_single_object(data: Column | str, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
 
 
-def is_single_object_struct(data: Column | str, parsed: Column) -> Column:
-    """:func:`is_single_object` for a struct from :func:`parse_object`, which also
-    rejects anything its parser flagged as corrupt."""
-    return is_single_object(data, parsed) & parsed.getField(CORRUPT).isNull()
-
-
 def variant_type(v: Column) -> Column:
     """JSON type name of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, ARRAY<..>, OBJECT<..>, VOID."""
     return F.schema_of_variant(v)
 
 
-def _type(v: Column, t: Column | None) -> Column:
-    return variant_type(v) if t is None else t
-
-
-def is_json_string(v: Column, t: Column | None = None) -> Column:
-    return _type(v, t) == F.lit("STRING")
-
-
-def is_json_integer(v: Column, t: Column | None = None) -> Column:
-    t = _type(v, t)
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
+def is_json_integer(t: Column, text: Column) -> Column:
+    """True for a number written without fraction or exponent; ``text`` is its :func:`json_text`."""
+    return (t == "BIGINT") | (t.startswith("D") & text.rlike(STRICT_INTEGER_PATTERN))
 
 
 def as_string(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 
 
-def json_text(v: Column, t: Column | None = None) -> Column:
-    """A string value unchanged; any other value as its JSON text."""
-    return F.when(is_json_string(v, t), as_string(v)).otherwise(F.to_json(v))
+def json_text(v: Column, t: Column, number: Column) -> Column:
+    """A string value unchanged; any other value as its JSON text.
 
+    ``t`` is the value's type name and ``number`` its field of :func:`number_texts`.
+    """
+    return F.when(t == "STRING", as_string(v)).when(t.startswith("D") | (t == "BIGINT"), F.coalesce(number, F.to_json(v))).otherwise(F.to_json(v))
 
-def text_or_default(v: Column, absent: str, t: Column | None = None) -> Column:
-    """Absent key -> ``absent``; JSON null -> NULL; string unchanged; other -> JSON text.
 
-    ``t`` is the value's type name when already computed.
-    """
-    t = _type(v, t)
-    return F.when(v.isNull(), F.lit(absent)).when(t == "VOID", F.lit(None)).otherwise(json_text(v, t))
+def text_or_default(v: Column, absent: str, t: Column, number: Column) -> Column:
+    """Absent key -> ``absent``; JSON null -> NULL; string unchanged; other -> JSON text."""
+    return F.when(v.isNull(), F.lit(absent)).when(t == "VOID", F.lit(None)).otherwise(json_text(v, t, number))
 
 
 def python_str_repr(s: Column) -> Column:
@@ -128,10 +115,9 @@ def python_list_text(v: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(items, _python_scalar_text), ", "), F.lit("]"))
 
 
-def python_text(v: Column, absent: str = "null", t: Column | None = None) -> Column:
+def python_text(v: Column, absent: str, t: Column) -> Column:
     """How Python's ``str()`` renders a JSON value: list text for arrays, strings
     unchanged, ``None`` for JSON null, ``True``/``False``; ``absent`` when the key is missing."""
-    t = _type(v, t)
     return (
         F.when(v.isNull(), F.lit(absent))
         .when(t == "VOID", F.lit("None"))
@@ -157,7 +143,7 @@ def with_variant_last_wins(df, name: str, data: Column | str):
     previous = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     try:
-        out = df.withColumn(name, F.try_parse_json(col_of(data)))
+        out = compute_once(df, **{name: F.try_parse_json(col_of(data))})
         out.schema  # analyse now, while the setting holds
     finally:
         if previous is None:

@@ -1,8 +1,9 @@
 """Reports over flattened log events.
 
-All reports start from the accepted rows of the event flattening; those
-that count messages keep one row per ``message_id`` first, since a broker
-redelivery repeats a message with identical content.
+All reports start from the accepted rows of the event flattening.  Those that
+count messages keep one row per ``message_id``, since a broker redelivery
+repeats a message with identical content; they first filter, and reduce the raw
+text to the values they need, so the text itself is not shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def backfill_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages, one row per message id."""
-    return one_per_message(accepted_events(_messages(spark, data_dir)))
+    return one_per_message(backfill_event_messages(spark, data_dir))
 
 
 def quarantine_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,6 @@ def quarantine_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_messages(_messages(spark, data_dir))
 
 
-def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_per_message(accepted_events(_messages(spark, data_dir)))
-
-
 # --- service calls embedded in the raw text -----------------------------------------
 
 def pair_value(raw, name: str):
@@ -78,7 +75,7 @@ def service_call_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unique_calls(spark, data_dir) -> DataFrame:
-    return service_call_fields_of(unique_events(spark, data_dir))
+    return one_per_message(service_call_fields(spark, data_dir))
 
 
 def service_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +121,9 @@ def _epoch_hour(ts_col):
 
 def host_error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, errors and warnings per host and UTC hour."""
-    e = unique_events(spark, data_dir).withColumn("level", third_token(F.col("_raw")))
-    agg = e.groupBy("host", _epoch_hour(F.col("datetime_indextime")).alias("hour")).agg(
+    e = one_per_message(backfill_event_messages(spark, data_dir).select(
+        "message_id", "host", _epoch_hour(F.col("datetime_indextime")).alias("hour"), third_token(F.col("_raw")).alias("level")))
+    agg = e.groupBy("host", "hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("level") == "ERROR").alias("errors"),
         F.count_if(F.col("level") == "WARN").alias("warnings"),
@@ -135,12 +133,14 @@ def host_error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, raw bytes and multi-line messages per index, source type and day."""
-    e = unique_events(spark, data_dir)
     lc = F.col("linecount")
-    return e.groupBy("index", "sourcetype", F.col("datetime_indextime").cast("date").alias("day")).agg(
+    e = one_per_message(backfill_event_messages(spark, data_dir).select(
+        "message_id", "index", "sourcetype", F.col("datetime_indextime").cast("date").alias("day"),
+        F.octet_length("_raw").alias("n_bytes"), (lc.isNotNull() & ~lc.isin("1", "null")).alias("has_lines")))
+    return e.groupBy("index", "sourcetype", "day").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.octet_length("_raw")).cast("long").alias("raw_bytes"),
-        F.count_if(lc.isNotNull() & ~lc.isin("1", "null")).alias("multiline"),
+        F.sum("n_bytes").cast("long").alias("raw_bytes"),
+        F.count_if("has_lines").alias("multiline"),
     )
 
 
@@ -163,24 +163,23 @@ def late_message_report(spark: SparkSession, data_dir: str, max_lag_ms: int = 60
         F.col("lag_ms") > max_lag_ms)
 
 
-def approx_distinct_hosts(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
-    """Approximate distinct hosts per index and day from mergeable HLL sketches.
+def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hosts per index and day.
 
-    Small groups stay exact: the sketch keeps individual hashes until it fills.
+    Rows are reduced to distinct hosts before the shuffle, so the exact count costs
+    no more than a sketch would.
     """
-    e = backfill_event_messages(spark, data_dir)
-    g = e.groupBy("index", F.col("datetime_indextime").cast("date").alias("day")).agg(
-        F.hll_sketch_agg("host", lg_k).alias("_sk"))
-    return g.select("index", "day", F.hll_sketch_estimate("_sk").cast("double").alias("approx_hosts"))
+    hosts = backfill_event_messages(spark, data_dir).select(
+        "index", F.col("datetime_indextime").cast("date").alias("day"), "host").distinct()
+    return hosts.groupBy("index", "day").agg(F.count("host").cast("double").alias("approx_hosts"))
 
 
 def search_event_text(spark: SparkSession, data_dir: str, term: str = "RETRYING") -> DataFrame:
     """Events whose raw text contains ``term``, ignoring case."""
     if not term:
         raise ValueError("search term must be non-empty")
-    e = unique_events(spark, data_dir)
-    return e.where(F.lower(F.col("_raw")).contains(F.lower(F.lit(term)))).select(
-        "message_id", "host", "datetime_indextime", "_raw")
+    found = backfill_event_messages(spark, data_dir).where(F.lower(F.col("_raw")).contains(F.lower(F.lit(term))))
+    return one_per_message(found.select("message_id", "host", "datetime_indextime", "_raw"))
 
 
 # --- key profile ---------------------------------------------------------------------
@@ -206,8 +205,9 @@ def event_volume_anomaly_model(spark: SparkSession, data_dir: str, z_threshold:
     deviation and the square root of its mean (the noise of a count).  Hosts
     seen on fewer than ``min_days`` days get no flag.
     """
-    e = unique_events(spark, data_dir).where(F.col("datetime_indextime").isNotNull())
-    hourly = e.groupBy("host", _epoch_hour(F.col("datetime_indextime")).alias("hour")).agg(
+    e = backfill_event_messages(spark, data_dir).where(F.col("datetime_indextime").isNotNull())
+    e = one_per_message(e.select("message_id", "host", _epoch_hour(F.col("datetime_indextime")).alias("hour")))
+    hourly = e.groupBy("host", "hour").agg(
         F.count(F.lit(1)).alias("messages"))
     hourly = hourly.withColumn("hour_of_day", F.hour("hour")).withColumn("day", F.col("hour").cast("date"))
     host = Window.partitionBy("host")

@@ -56,6 +56,24 @@ def test_defaults_nulls_and_types(spark):
     assert r["4"]._si == "[\"it's\", None, 'b\\\\c']"
 
 
+def test_numbers_keep_their_notation_and_nested_keys_may_repeat(spark):
+    digits = "1234567890" * 5
+    bodies = [
+        '{"_raw": "at 7.50 \\"x\\" 1", "linecount": 1.50, "_cd": 1e3, "host": %s, "_time": -0, "_kv": 12}' % digits,
+        '{"_raw": "x", "_indextime": 1700000000.0}',
+        '{"_raw": "x", "_indextime": 17e8}',
+        '{"_raw": "x", "_indextime": %s}' % digits,
+        '{"_raw": "x", "_si": {"a": 1, "a": 2}, "_cd": 2.0, "_cd": 3.0}',
+        '{"_raw": "x", "_indextime": -5}',
+    ]
+    r = run(spark, bodies)
+    assert [r[str(i)].reason for i in range(6)] == [None, "bad_indextime", "bad_indextime", None, None, None]
+    a = r["0"]
+    assert (a._raw, a.linecount, a._cd, a.host, a._time, a._kv) == ('at 7.50 "x" 1', "1.50", "1e3", digits, "-0", "12")
+    assert r["3"]._indextime == digits and r["3"].datetime_indextime is None
+    assert r["4"]._cd == "3.0" and r["5"].datetime_indextime == datetime.datetime(1969, 12, 31, 23, 59, 55)
+
+
 def test_result_does_not_depend_on_session_zone(spark):
     body = ['{"_raw": "x", "_indextime": "1704067589"}']
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
