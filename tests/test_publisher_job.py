@@ -101,3 +101,37 @@ def json_site(text):
     import json
 
     return json.loads(text)["site_name"]
+
+
+def test_refused_documents_are_sent_again_after_a_restart(spark, tmp_path):
+    """Two made-up collectors: the first refuses one site and cannot be reached for another."""
+    import json
+
+    from loglift.streaming.jobs import start_raw_publishing
+
+    def refuse(url, body, headers, timeout):
+        site = json.loads(body)["bandwidthLogs"][0]["siteName"]
+        if site == "FIN-3":
+            raise TimeoutError("read timed out")
+        return 500 if site == "FIN-2" else 201
+
+    def accept(url, body, headers, timeout):
+        return 500 if "FIN-1" in body.decode() else 201  # a second delivery of FIN-1 would fail
+
+    folder, table = tmp_path / "in", f"{fresh_database(spark, 't_publish')}.published"
+    folder.mkdir()
+    lines = [_line("FIN-1"), _line("FIN-2"), _line("FIN-3"), _line("FIN-4").replace(" siteName=", " SITENAME=")]
+    (folder / "a.csv").write_text("\n".join(lines) + "\n")
+
+    def run(transport):
+        start_raw_publishing(spark, str(folder), table, str(tmp_path / "ckpt"), "http://collector.invalid", transport).awaitTermination()
+
+    with pytest.raises(Exception, match="2 documents were not delivered"):
+        run(refuse)
+    assert [r.siteName for r in spark.table(table).collect()] == ["FIN-1"]
+    run(accept)
+    for name in (table, f"{table}_quarantine", f"{table}_outcomes"):
+        spark.catalog.refreshTable(name)  # written by the session of the query
+    assert sorted((r.line_no, r.siteName) for r in spark.table(table).collect()) == [(1, "FIN-1"), (2, "FIN-2"), (3, "FIN-3")]
+    assert [(r.line_no, r.reason) for r in spark.table(f"{table}_quarantine").collect()] == [(4, "no_siteName_key")]
+    assert spark.table(f"{table}_outcomes").where("alert IS NOT NULL").count() == 2
