@@ -5,8 +5,10 @@ Two documents link when the Jaccard similarity of their word shingle sets reache
 size-aware, after "Overlap Set Similarity Joins with Theoretical Guarantees"
 (Deng, Tao and Li, 2018):
 
-* Small sets enumerate their subsets of the size that similar sets must share.  All
-  sets with a common subset are similar, so each goes to one other, without a check.
+* Small sets enumerate their subsets of the size that sets of two given sizes must
+  share to be similar.  A common subset makes a set of the smaller size similar to all
+  others that have it, so they all link to that one, without a check.  Two sets of the
+  larger size may share too little, and do not link.
 * Large sets meet in inverted lists, and their similarity is computed.
 
 The boundary is where enumerating would cost more than scanning.
@@ -104,16 +106,18 @@ def _partner_sizes(n: int, boundary: int) -> Iterator[tuple[int, int, int]]:
 
 
 def _subset_batches(boundary: int):
-    """Keys of all subsets that a similar small set could share."""
+    """Keys of all subsets that a similar small set could share; ``hub`` repeats sets of the key's smaller size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, names = [], []
+            keys, names, hubs = [], [], []
             for name, n, shared in zip(*(batch.column(c).to_pylist() for c in ("set", "n_shingles", "shared"))):
                 for small, large, overlap in _partner_sizes(n, boundary):
                     for subset in combinations(sorted(shared), overlap):
                         keys.append(_set_hash(np.array([small, large, *subset], dtype=np.int64)))
                         names.append(name)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.int64())], ["subset", "set"])
+                        hubs.append(name if n == small else None)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.int64()), pa.array(hubs, pa.int64())],
+                                             ["subset", "set", "hub"])
     return run
 
 
@@ -208,8 +212,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     boundary = _best_boundary(survivors, lists)
     subsets = survivors.where(F.col("n_shingles") <= boundary).select("set", "n_shingles", "shared")
-    subsets = subsets.mapInArrow(_subset_batches(boundary), "subset long, set long")
-    links = [subsets.groupBy("subset").agg(F.collect_set("set").alias("sets")).select(F.explode("sets").alias("src"), F.array_min("sets").alias("dst"))]
+    subsets = subsets.mapInArrow(_subset_batches(boundary), "subset long, set long, hub long")
+    links = [subsets.groupBy("subset").agg(F.collect_set("set").alias("sets"), F.min("hub").alias("dst")).where("dst IS NOT NULL")
+             .select(F.explode("sets").alias("src"), "dst")]
 
     large = F.lit(True) if boundary == 0 else F.greatest("n_shingles", "other_size") > boundary
     short = lists.where(F.col("length") <= SHORT_LIST)

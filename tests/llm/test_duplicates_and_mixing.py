@@ -42,6 +42,17 @@ def test_groups_match_brute_force(spark):
     assert sorted(map(tuple, got.collect()), key=str) == expected_groups(rows)
 
 
+def test_short_texts_link_only_when_similar(spark, monkeypatch):
+    # Families made up for the test: the six of a family differ in their last word and are not similar.
+    rows = [(10 * f + k, f"a{f} b{f} c{f} d{f} e{f} f{f} g{f} last{k}", "s", "x", "y") for f in range(5) for k in range(6)]
+    rows += [(900 + k, " ".join(f"h{i}" for i in range(7 + k)), "s", "x", "y") for k in range(5)]
+    chosen, best = [], jaccard_join._best_boundary
+    monkeypatch.setattr(jaccard_join, "_best_boundary", lambda *found: chosen.append(best(*found)) or chosen[-1])
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, got.collect()), key=str) == expected_groups(rows)
+    assert chosen[0] >= 4
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(made_up_documents(), SCHEMA)
     kept = jaccard_join.without_near_duplicates(docs)
