@@ -4,9 +4,9 @@ How far a line spreads is told by HyperLogLog sketches of its sites, which merge
 from partial aggregates and stay small however often the line occurs.  Lines whose
 estimate is near the threshold are counted exactly before the decision.
 
-A document that is boilerplate for the most part is a copy of a widespread
-document, not a document with boilerplate in it: it stays whole, to be judged by
-near-duplicate detection instead of being cut to pieces.
+A document without any other line is a copy of a widespread document, not a document
+with boilerplate in it: it stays whole, to be judged by near-duplicate detection
+instead of being emptied.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SITES = 5
+WHITE = " \t\n\x0b\f\r"
 #: Estimates within this share of the threshold are checked by an exact count; a sketch of
 #: 2^12 registers is off by more than a quarter with a chance far below one in a billion.
 NEAR = 0.25
@@ -28,7 +29,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """
     line = F.explode(F.split("text", "\n")).alias("line")
     return (documents.select(F.xxhash64("source").alias("site"), line)
-            .select("site", F.btrim("line", F.lit(" \t\n\x0b\f\r")).alias("line")).where("line != ''")
+            .select("site", F.btrim("line", F.lit(WHITE)).alias("line")).where("line != ''")
             .select("site", F.xxhash64("line").alias("line")))
 
 
@@ -49,23 +50,21 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataF
 def remove_boilerplate(documents: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """The documents with boilerplate lines taken out of ``text``, and ``removed_lines``.
 
-    A document loses its boilerplate only if other lines hold at least half of its
-    characters.  Null texts stay null, every row stays, and other columns are kept.
+    A document stays whole if it has no other line with a visible character.  Null texts
+    stay null, every row stays, and other columns are kept.
     """
     plain = documents.drop("removed_lines")
     row_hash = F.xxhash64("doc_id", "text").alias("row_hash")
-    lines = plain.select(row_hash, F.length("text").alias("n_chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    lines = lines.select("row_hash", "n_chars", "pos", F.length("raw").alias("chars"),
-                         F.xxhash64(F.btrim("raw", F.lit(" \t\n\x0b\f\r"))).alias("line"))
-    found = (lines.join(boilerplate.select("line"), "line").groupBy("row_hash", "n_chars")
-             .agg(F.collect_set("pos").alias("places"), F.sum("chars").alias("chars"), F.count(F.lit(1)).alias("rows")))
-    # Equal rows share their places, so the characters are scaled back to one copy.
-    found = found.where(2 * F.col("chars") * F.size("places") / F.col("rows") <= F.col("n_chars")).select("row_hash", "places")
+    lines = plain.select(row_hash, F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
+    lines = lines.select("row_hash", "pos", F.xxhash64(F.btrim("raw", F.lit(WHITE))).alias("line"))
+    found = lines.join(boilerplate.select("line"), "line").groupBy("row_hash").agg(F.collect_set("pos").alias("places"))
     joined = plain.select(F.struct("*").alias("row"), row_hash).join(found, "row_hash", "left")
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
+    joined = joined.select("row", "places", F.when(F.col("places").isNotNull(), kept).alias("kept"))
+    cut = F.btrim("kept", F.lit(WHITE)) != ""
     return joined.select(
-        *(F.when(F.col("places").isNull(), F.col("row.text")).otherwise(kept).alias("text") if c == "text" else F.col(f"row.`{c}`")
-          for c in plain.columns), F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("removed_lines"))
+        *(F.when(cut, F.col("kept")).otherwise(F.col("row.text")).alias("text") if c == "text" else F.col(f"row.`{c}`")
+          for c in plain.columns), F.when(cut, F.size("places")).otherwise(0).alias("removed_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

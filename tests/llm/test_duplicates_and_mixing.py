@@ -106,6 +106,13 @@ def test_widespread_lines_go_and_copies_stay_whole(spark):
     assert texts[101] == "a copied text\nof two lines" and texts[200] is None and texts[201] == ""
 
 
+def test_boilerplate_goes_whatever_its_share(spark):
+    licence = "a long licence text that many sites carry " * 5  # made up for the test
+    docs = spark.createDataFrame([(i, f"own {i}\n{licence}\n\n{licence}", f"s{i}", "a", "b") for i in range(6)] + [(9, f"\n{licence}\n ", "s9", "a", "b")], SCHEMA)
+    cleaned = line_dedup.remove_boilerplate(docs, line_dedup.boilerplate_lines(docs)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in cleaned} == {i: (f"own {i}\n", 2) for i in range(6)} | {9: (f"\n{licence}\n ", 0)}
+
+
 def test_all_fingerprints_within_the_radius_are_found(spark):
     import random
 
