@@ -137,3 +137,10 @@ def test_next_documents_and_likeness(spark):
     def like(a, b):
         return 64 - ((prints[a] ^ prints[b]) & (2**64 - 1)).bit_count()
     assert like(1, 3) > like(1, 11)
+
+
+def test_cleaned_texts_are_returned(spark, tmp_path):
+    rows = [(i, f"own {i}\nAll rights reserved", f"s{i}", "a", "b") for i in range(6)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = line_dedup.documents_without_boilerplate(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(i, 1, f"own {i}") for i in range(6)]
