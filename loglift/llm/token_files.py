@@ -6,8 +6,8 @@ The bit at which each block begins is kept beside them, so blocks decode indepen
 one table look-up finds the next id of every block at once.
 
 A folder of token files holds two Parquet data sets: ``code`` (id and code length) and
-``segments`` (whole documents in ascending order of id, with their lengths, the coded
-ids, and the checkpoints).
+``segments`` (whole documents with their lengths, the coded ids, and the checkpoints).
+Documents are in ascending order of id, in each file and from file to file by name.
 """
 
 from __future__ import annotations
@@ -199,22 +199,28 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             sizes = np.diff(batch.column("ids").offsets.to_numpy()).astype(np.int64)
+            part, before = batch.column("part").to_numpy(), batch.column("before").to_numpy()
+            # A batch can hold several parts, in any order; a segment ends where the next document is not the following one.
+            breaks = np.flatnonzero((part[1:] != part[:-1]) | (before[1:] != before[:-1] + sizes[:-1])) + 1
+            breaks = np.append(breaks, len(sizes))
             ends, first = np.cumsum(sizes), 0
             while first < len(sizes):
                 to = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SEGMENT_IDS, side="right")))
+                to = min(to, int(breaks[np.searchsorted(breaks, first, side="right")]))
                 some = batch.slice(first, to - first)
                 payload, checkpoints = pack(some.column("ids").flatten().to_numpy(), codes, lengths)
-                start = starts[some.column("part")[0].as_py()] + some.column("before")[0].as_py()
+                start = starts[int(part[first])] + int(before[first])
                 one = np.array([0, to - first], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([start], pa.int64()), pa.ListArray.from_arrays(pa.array(one), some.column("doc_id")),
+                    [pa.array([part[first]], pa.int32()), pa.array([start], pa.int64()), pa.ListArray.from_arrays(pa.array(one), some.column("doc_id")),
                      pa.array([sizes[first:to]], pa.list_(pa.int64())), pa.array([payload], pa.binary()), pa.array([checkpoints], pa.list_(pa.int64()))],
-                    ["start", "doc_ids", "n_tokens", "payload", "checkpoints"])
+                    ["part", "start", "doc_ids", "n_tokens", "payload", "checkpoints"])
                 first = to
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"start long, doc_ids array<{kind}>, n_tokens array<long>, payload binary, checkpoints array<long>"
-    ids.mapInArrow(batches, schema).write.parquet(f"{path}/segments")
+    schema = f"part int, start long, doc_ids array<{kind}>, n_tokens array<long>, payload binary, checkpoints array<long>"
+    segments = ids.mapInArrow(batches, schema).repartitionById(max(starts, default=0) + 1, "part").sortWithinPartitions("start")
+    segments.drop("part").write.parquet(f"{path}/segments")
     spark.createDataFrame(pa.table({"id": np.flatnonzero(lengths), "length": lengths[lengths > 0]})).coalesce(1).write.parquet(f"{path}/code")
 
 
