@@ -48,6 +48,21 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, table_dir):
     assert len(fc) == 24 and err < 0.5 * sum(abs(flat - actual[h]) for h in range(24))
 
 
+def test_forecast_starts_from_each_sites_own_newest_day(spark, table_dir):
+    # Made up for the test: S1 grows fivefold and has one wrong clock, S2 fell silent, S3 has only wrong clocks.
+    def steady(site, first, days, octets):
+        return [_bw(site, T0 + day * 86400 + h * 3600, octets) for day in range(first, first + days) for h in range(24)]
+    far = 4102444800  # 2100-01-01
+    rows = steady("S1", 0, 30, 1000) + steady("S1", 30, 10, 5000) + [_bw("S1", far, 7)] + steady("S2", 0, 10, 300) + [_bw("S3", far, 7)]
+    d = _write_lines(table_dir, rows)
+    found = learning.forecast_site_bandwidth(spark, d, until=datetime.date(2026, 12, 31)).collect()
+    start = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=T0)
+    first = {s: min(r.window_start for r in found if r.siteName == s) for s in ("S1", "S2", "S3")}
+    assert len(found) == 72 and first == {"S1": start + datetime.timedelta(days=40), "S2": start + datetime.timedelta(days=10), "S3": datetime.datetime(2100, 1, 2)}
+    mean = {s: sum(r.forecast_octets for r in found if r.siteName == s) / 24 for s in first}
+    assert abs(mean["S2"] - 300) < 1e-6 and 4000 < mean["S1"] < 5000
+
+
 def test_failure_probability_orders_sites(spark, table_dir):
     t0 = datetime.datetime(2026, 3, 10, tzinfo=datetime.timezone.utc)
     rows = []
