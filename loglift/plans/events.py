@@ -203,7 +203,8 @@ def event_volume_anomaly_model(spark: SparkSession, data_dir: str, z_threshold:
     zero), so a spike does not hide itself by inflating its own baseline.
     The deviation is scaled by the larger of the baseline's standard
     deviation and the square root of its mean (the noise of a count).  Hosts
-    seen on fewer than ``min_days`` days get no flag.
+    seen on fewer than ``min_days`` days get no flag, those seen on one day
+    no baseline either.
     """
     e = backfill_event_messages(spark, data_dir).where(F.col("datetime_indextime").isNotNull())
     e = one_per_message(e.select("message_id", "host", _epoch_hour(F.col("datetime_indextime")).alias("hour")))
@@ -219,14 +220,14 @@ def event_volume_anomaly_model(spark: SparkSession, data_dir: str, z_threshold:
         F.sum(x).over(slot).alias("_s"),
         F.sum(x * x).over(slot).alias("_q"),
     )
-    others = F.col("days") - 1
+    others = F.when(F.col("days") > 1, F.col("days") - 1)
     expected = (F.col("_s") - x) / others
-    var = F.greatest((F.col("_q") - x * x) / others - expected * expected, F.lit(0.0))
+    var = F.when(others.isNotNull(), F.greatest((F.col("_q") - x * x) / others - expected * expected, F.lit(0.0)))
     scale = F.greatest(F.sqrt(var), F.sqrt(F.greatest(expected, F.lit(1.0))))
     z = (x - expected) / scale
-    return m.where(others > 0).select(
+    return m.select(
         "host", "hour", "hour_of_day", "messages", expected.alias("expected"), F.sqrt(var).alias("stddev"),
-        z.alias("z"), ((F.col("days") >= min_days) & (F.abs(z) > z_threshold)).alias("anomaly"),
+        z.alias("z"), F.coalesce((F.col("days") >= min_days) & (F.abs(z) > z_threshold), F.lit(False)).alias("anomaly"),
     )
 
 

@@ -93,6 +93,14 @@ def test_volume_model_flags_a_spike(spark, table_dir):
     assert flagged == [(datetime.datetime(2026, 3, 14, 10), 40)]
 
 
+def test_volume_model_keeps_hosts_of_one_day(spark, table_dir):
+    t = datetime.datetime(2026, 3, 10, tzinfo=datetime.timezone.utc)
+    rows = [(f"m{i}", t, '{"_raw": "x", "_indextime": "%d", "host": "new"}' % (T0 + 60 + i // 3 * 3600)) for i in range(5)]
+    d = table_dir("event_messages", rows, "message_id string, publish_time timestamp, data string")
+    found = events.event_volume_anomaly_model(spark, d, min_days=1).orderBy("hour").collect()
+    assert [(r.messages, r.expected, r.stddev, r.z, r.anomaly) for r in found] == [(3, None, None, None, False), (2, None, None, None, False)]
+
+
 def test_latency_quantiles_within_rank_error(spark, data_root):
     from test_bruteforce import _unique_events, _pair
 
