@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from loglift.llm.word_cache import WordCache, id_lists
 from loglift.llm.words import row_slices
@@ -113,34 +113,25 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, sizes
 
 
-_CACHES: dict[str, WordCache] = {}  # kept by a Python worker from task to task
-
-
 def _word_cache(tokenizer: str) -> WordCache:
     """Encodes words with a tokenizer that drops white space, given as JSON."""
     from tokenizers import Tokenizer
 
-    if tokenizer not in _CACHES:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
-        known = Tokenizer.from_str(tokenizer)
-
-        def encode(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)]
-
-        _CACHES.clear()
-        _CACHES[tokenizer] = WordCache(encode)
-    return _CACHES[tokenizer]
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
+    known = Tokenizer.from_str(tokenizer)
+    return WordCache(lambda words: [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def tokenize_sorted(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``part, before, doc_id, ids`` in ascending order of ``doc_id``, each document ending with ``END_ID``.
 
     ``before`` counts the part's earlier ids.  Null texts are empty.  Null ids come first, equal ones in
-    order of their texts' hashes.
+    order of their texts' hashes.  One more row for each part has no ``ids`` but ``counts``, how often
+    the part has each id.
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, end, before = _word_cache(tokenizer), np.int32(END_ID).tobytes(), 0
-        part = TaskContext.get().partitionId()
+        part, frequency = TaskContext.get().partitionId(), np.zeros(0, dtype=np.int64)
         for batch in parts:
             for first, to in row_slices(batch.column("text")):
                 texts = batch.column("text").slice(first, to - first).fill_null("").cast(pa.binary()).to_pylist()
@@ -148,32 +139,21 @@ def tokenize_sorted(documents: DataFrame, tokenizer: str) -> DataFrame:
                 cache.learn(w for found in words for w in found)
                 ids = [cache.ids(found) + end for found in words]
                 counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+                lists = id_lists(ids)
+                found = np.bincount(lists.values.to_numpy(), minlength=len(frequency))
+                found[: len(frequency)] += frequency
+                frequency = found
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(before + np.cumsum(counts) - counts),
-                     batch.column("doc_id").slice(first, to - first), id_lists(ids)], ["part", "before", "doc_id", "ids"])
+                     batch.column("doc_id").slice(first, to - first), lists, pa.nulls(len(ids), pa.list_(pa.int64()))], names)
                 before += int(counts.sum())
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.nulls(1, id_type),
+                                          pa.nulls(1, pa.list_(pa.int32())), pa.array([frequency], pa.list_(pa.int64()))], names)
 
+    names, id_type = ["part", "before", "doc_id", "ids", "counts"], to_arrow_type(documents.schema["doc_id"].dataType)
     kind = documents.schema["doc_id"].dataType.simpleString()
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return ordered.mapInArrow(batches, f"part int, before long, doc_id {kind}, ids array<int>")
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per id and part: how often the partition has it."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part in batch.column("part").unique().to_pylist():
-            rows = batch.filter(pc.equal(batch.column("part"), part))
-            found = np.bincount(rows.column("ids").flatten().to_numpy())
-            old = counts.get(part, np.zeros(0, dtype=np.int64))
-            total = np.zeros(max(len(old), len(found)), dtype=np.int64)
-            total[: len(old)] += old
-            total[: len(found)] += found
-            counts[part] = total
-    for part, total in counts.items():
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(ids.astype(np.int32)), pa.array(total[ids])],
-                                         ["part", "id", "n"])
+    return ordered.mapInArrow(batches, f"part int, before long, doc_id {kind}, ids array<int>, counts array<long>")
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
@@ -184,10 +164,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     spark = documents.sparkSession
     plain = f"{shared_dir(spark)}/{unique_name('token_ids')}"
     tokenize_sorted(documents, tokenizer).write.option("compression", "zstd").parquet(plain)
-    ids = spark.read.parquet(plain)
-    counts = ids.select("part", "ids").mapInArrow(_count_batches, "part int, id int, n long")
-    by_id = counts.groupBy("id").agg(F.sum("n")).toArrow()                   # at most one row per vocabulary entry
-    by_part = sorted(counts.groupBy("part").agg(F.sum("n")).collect())       # one row per part
+    stored = spark.read.parquet(plain)
+    counts, ids = stored.where("counts IS NOT NULL"), stored.where("counts IS NULL").drop("counts")
+    by_id = (counts.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+             .groupBy("id").agg(F.sum("n")).toArrow())                       # at most one row per vocabulary entry
+    by_part = sorted(counts.select("part", "before").collect())              # one row per part
     starts, total = {}, 0
     for part, n in by_part:
         starts[part], total = total, total + n
@@ -224,8 +205,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     spark.createDataFrame(pa.table({"id": np.flatnonzero(lengths), "length": lengths[lengths > 0]})).coalesce(1).write.parquet(f"{path}/code")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document in the files; ``start`` counts the ids of all earlier ones."""
+def read_token_files(spark: SparkSession, path: str, then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+                     columns: str = "start long, ids array<int>") -> DataFrame:
+    """``doc_id, start, ids`` of every document in the files; ``start`` counts the ids of all earlier ones.
+
+    ``then`` can turn the decoded batches into others with ``doc_id`` and the given columns, in the same Python worker.
+    """
     code = spark.read.parquet(f"{path}/code").toArrow()  # at most one row per vocabulary entry
     lengths = np.zeros(max(code["id"].to_pylist(), default=0) + 1, dtype=np.int64)
     lengths[code["id"].to_numpy()] = code["length"].to_numpy()
@@ -243,7 +228,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     segments = spark.read.parquet(f"{path}/segments")
     kind = segments.schema["doc_ids"].dataType.elementType.simpleString()
-    return segments.mapInArrow(batches, f"doc_id {kind}, start long, ids array<int>")
+    return segments.mapInArrow(lambda parts: then(batches(parts)), f"doc_id {kind}, {columns}")
 
 
 def _checksum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,6 +245,4 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_path: str
         tokenizer = f.read()
     path = f"{shared_dir(spark)}/{unique_name('token_files')}"
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer, path)
-    found = read_token_files(spark, path)
-    kind = found.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(_checksum_batches, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, path, _checksum_batches, "start long, n_tokens long, ids_crc32 long")
