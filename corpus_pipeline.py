@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
     table = sentencepiece.PieceTable.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = sentencepiece.decode_texts(sentencepiece.encode_texts(docs, table), table)
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"), "piece_ids")
+    return sentencepiece.encode_texts(docs, table).select(
+        "doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "restored", "piece_ids")
 
 
 STAGES = [

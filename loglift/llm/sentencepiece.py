@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from loglift.llm.word_cache import WordCache, id_lists
 from loglift.llm.words import mix, row_slices
@@ -30,6 +29,7 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _STEP = np.uint64(0x9E3779B97F4A7C1B)
+_ENCODED = pa.struct([("piece_ids", pa.list_(pa.int32())), ("restored", pa.bool_())])
 
 
 @dataclass
@@ -137,38 +137,42 @@ class PieceTable:
 
 
 def encode_texts(documents: DataFrame, table: PieceTable) -> DataFrame:
-    """The documents with ``piece_ids`` of their whole texts; null and empty texts have none.
+    """The documents with ``piece_ids`` of their whole texts, and ``restored``: whether these decode to the text.
 
-    A space and the mark that stands for it in pieces are encoded alike.
+    Null and empty texts have no pieces.  A space and the mark that stands for it in pieces
+    are encoded alike, so texts with such a mark are not restored.
     """
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = WordCache(table.encode_words)
-        for batch in parts:
-            for first, to in row_slices(batch.column("text")):
-                rows = batch.slice(first, to - first)
-                words = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in rows.column("text").to_pylist()]
-                cache.learn(w for found in words for w in found)
-                ids = id_lists([cache.ids(found) for found in words])
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*batch.schema.names, "piece_ids"])
-
-    plain = documents.drop("piece_ids")
-    return plain.mapInArrow(batches, type(plain.schema)([*plain.schema.fields]).add("piece_ids", ArrayType(IntegerType())))
+        for column in columns:
+            found = [pa.array([], _ENCODED)]
+            for first, to in row_slices(column):
+                texts = column.slice(first, to - first).to_pylist()
+                words = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+                cache.learn(w for some in words for w in some)
+                ids = id_lists([cache.ids(some) for some in words])
+                restored = pa.array([table.decode(i.values.to_numpy()) == (t or "") for t, i in zip(texts, ids)], pa.bool_())
+                found.append(pa.StructArray.from_arrays([ids, restored], fields=list(_ENCODED)))
+            yield pa.concat_arrays(found)
+
+    encoded.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    result = F.arrow_udf(encoded, "piece_ids array<int>, restored boolean")("text")
+    plain = documents.drop("piece_ids", "restored")
+    return plain.select(F.struct("*").alias("row"), result.alias("encoded")).select("row.*", "encoded.*")
 
 
 def decode_texts(encoded: DataFrame, table: PieceTable) -> DataFrame:
     """The rows with ``decoded``, the text of their ``piece_ids``; null ids give null."""
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            texts = [None if not x.is_valid else table.decode(x.values.to_numpy()) for x in batch.column("piece_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.array([table.decode(x.values.to_numpy()) if x.is_valid else None for x in column], pa.string())
 
-    plain = encoded.drop("decoded")
-    return plain.mapInArrow(batches, type(plain.schema)([*plain.schema.fields]).add("decoded", "string"))
+    decoded.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return encoded.withColumn("decoded", F.arrow_udf(decoded, "string")("piece_ids"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     table = PieceTable.from_file(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), table)
-    return decode_texts(encoded, table).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"), "piece_ids")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "restored", "piece_ids")

@@ -115,11 +115,12 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = MAX_POSIT
     """Fits the classifier to the learning part of the documents.
 
     Positives are documents that ``labels`` marks toxic; unlabelled ones are drawn
-    from all documents.  The class prior is the toxic share among labelled ones.
+    from all documents.  The class prior is the toxic share among the labelled ones
+    and one more that isn't toxic, so it stays below 1.
     Labels without an id or a verdict are left out.
     """
     told = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-    share = told.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
+    prior = told.agg(F.count_if(F.col("toxic") == 1) / (F.count(F.lit(1)) + 1)).first()[0]
     order = F.xxhash64(F.lit(17), "doc_id")
     positive = told.where("toxic = 1").select("doc_id").distinct().orderBy(order).limit(max_positive)
     unlabelled = documents.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id").orderBy(order).limit(max_unlabelled)
@@ -128,7 +129,7 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = MAX_POSIT
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text")
     rows = sample.mapInArrow(_feature_batches, "positive boolean, features array<int>").toArrow()
     features = [np.asarray(x.values) for x in rows["features"]]
-    return fit_positive_unlabelled(features, np.array(rows["positive"].to_pylist(), dtype=bool), min(max(share or 0.0, 1e-3), 0.5))
+    return fit_positive_unlabelled(features, np.array(rows["positive"].to_pylist(), dtype=bool), prior)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,15 +137,13 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts have the score of a text without any telling word.
     """
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = SpanHasher()
-        for batch in parts:
-            scores = [model.scores(part, hasher) for part in text_slices(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                                             [*batch.schema.names, "toxicity"])
+        for column in texts:
+            yield pa.array(np.concatenate([model.scores(part, hasher) for part in text_slices(column)] or [np.zeros(0)]), pa.float64())
 
-    schema = documents.drop("toxicity").schema
-    return documents.drop("toxicity").mapInArrow(batches, type(schema)([*schema.fields]).add("toxicity", "double"))
+    scores.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return documents.withColumn("toxicity", F.arrow_udf(scores, "double")("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
