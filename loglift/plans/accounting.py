@@ -85,7 +85,7 @@ def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.groupBy("Log_Type", ymd_prefix_date("Data_Load_TS").alias("day")).agg(
         F.count(F.lit(1)).alias("audit_rows"),
         F.countDistinct("Run_ID").alias("runs"),
-        F.sum("No_of_Records_Loaded").alias("records_claimed"),
+        F.try_sum("No_of_Records_Loaded").alias("records_claimed"),
         F.countDistinct("Archive_File_Name").alias("files"),
     )
 

@@ -274,3 +274,23 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
     )
     return q.select("index", "messages", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"),
                     F.col("_q")[2].alias("p99_lag_s"), "max_lag_s")
+
+
+def message_pattern(raw):
+    """A log text with each pair of double quotes and what it holds as ``"*"``, then each run of digits as ``#``."""
+    return F.regexp_replace(F.regexp_replace(raw, '"[^"]*"', '"*"'), "[0-9]+", "#")
+
+
+def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, hosts and first and last time of every message pattern, each message id counted once.
+
+    Copies of a message are equal, so any of them stands for it.  An absent index time is no time.
+    """
+    events = backfill_event_messages(spark, data_dir).select(
+        "message_id", message_pattern(F.col("_raw")).alias("pattern"), "host",
+        F.when(F.col("_indextime") != "0", F.col("datetime_indextime")).alias("at"))
+    # Hosts are reduced first, so a pattern that most messages have is summed in many tasks.
+    by_host = events.dropDuplicates(["message_id"]).groupBy("pattern", "host").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen"))
+    return by_host.groupBy("pattern").agg(F.sum("messages").alias("messages"), F.count("host").alias("hosts"),
+                                          F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

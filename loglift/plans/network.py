@@ -56,7 +56,7 @@ def site_bandwidth_totals_of(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.try_sum("sent").alias("sent_octets"),
         F.try_sum("recvd").alias("recvd_octets"),
-        F.sum("sessions").alias("sessions"),
+        F.try_sum("sessions").alias("sessions"),
         F.min("t").alias("first_time"),
         F.max("t").alias("last_time"),
     )
@@ -218,15 +218,19 @@ def unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- time-series reports ----------------------------------------------------------
 
-def circuit_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Peak bit rate per (site, circuit, day) over five-minute intervals."""
-    b = bandwidth_records(read_table(spark, data_dir, TAGGED)).where(
-        F.col("t").isNotNull() & (F.col("duration_s") > 0))
+def circuit_rates(lines: DataFrame) -> DataFrame:
+    """Bits per second of each site access circuit at every report time."""
+    b = bandwidth_records(lines).where(F.col("t").isNotNull() & (F.col("duration_s") > 0))
+    octets = nz("sent").cast("double") + nz("recvd")
     # Each row's octets were counted over its own duration, so the interval's
     # rate is the sum of per-row rates.
-    rates = b.groupBy(
-        "siteName", F.trim(F.col("accCktName")).alias("accCktName"), "t"
-    ).agg(F.sum(_octets() * 8 / F.col("duration_s")).alias("rate"))
+    return b.groupBy("siteName", F.trim(F.col("accCktName")).alias("accCktName"), "t").agg(
+        F.sum(octets * 8 / F.col("duration_s")).alias("rate"))
+
+
+def circuit_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak bit rate per (site, circuit, day) over five-minute intervals."""
+    rates = circuit_rates(read_table(spark, data_dir, TAGGED))
     return rates.groupBy("siteName", "accCktName", F.col("t").cast("date").alias("day")).agg(
         F.max("rate").alias("peak_bps"),
         F.min_by("t", F.struct(-F.col("rate"), F.col("t"))).alias("peak_time"),
@@ -234,6 +238,39 @@ def circuit_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_at_rank(rows: DataFrame, keys: list[str], value: str, percent: int) -> DataFrame:
+    """For each group the value at place ``ceil(percent * n / 100)`` in ascending order, with ``n`` and the greatest value.
+
+    The value is exact, and no task orders a whole group: counts per range of values (64 to each
+    doubling) show the range that holds the place, and only that range is ordered, with
+    equal values counted together.
+    """
+    # Negative values, zero and each power of two have ranges of their own, in ascending order.
+    size = F.floor(F.log2(F.greatest(F.abs(value), F.lit(1e-300))) * 64)
+    ranged = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_times")).withColumn(
+        "_range", F.when(F.col(value) == 0, 0).otherwise(F.signum(value) * (size + 100_000)).cast("long"))
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("_times").alias("_in_range"), F.max(value).alias("_most"))
+    group = Window.partitionBy(*keys)
+    ahead = F.coalesce(F.sum("_in_range").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select(*keys, "_range", "_in_range", ahead.alias("_ahead"), F.sum("_in_range").over(group).alias("n"),
+                           F.max("_most").over(group).alias("most")).withColumn("_place", F.expr(f"({percent} * n + 99) div 100"))
+    holding = ranges.where("_ahead < _place AND _place <= _ahead + _in_range").select(
+        *(F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)), F.col("_range").alias("_of_range"), "_ahead", "_place", "n", "most")
+    same = F.col("_range") == F.col("_of_range")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{i}"))
+    reached = F.col("_ahead") + F.sum("_times").over(Window.partitionBy(*keys).orderBy(value))
+    return (ranged.join(holding, same).withColumn("_reached", reached).where("_reached >= _place")
+            .groupBy(*keys, "n", "most").agg(F.min(value).alias("value")))
+
+
+def circuit_billing_rate(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
+    """95th-percentile and greatest bit rate of each site access circuit and month, as carriers bill them."""
+    rates = circuit_rates(read_table(spark, data_dir, TAGGED)).withColumn("month", F.trunc("t", "month"))
+    ranked = value_at_rank(rates, ["siteName", "accCktName", "month"], "rate", percent)
+    return ranked.select("siteName", "accCktName", "month", F.col("n").alias("intervals"), F.col("value").alias("p95_bps"), F.col("most").alias("max_bps"))
+
+
 def _day_of(t_s):
     return F.floor(t_s / F.lit(86400))
 

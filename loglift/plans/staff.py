@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglift.functions.text import STRICT_INTEGER_PATTERN, compute_once, strip_trailing_cr
 from loglift.layouts import STAFF_HEADER, STAFF_NULL_TOKENS
+from loglift.operators.documents import csv_field_count
 from loglift.sources.files import read_table
 
 STAFF = "staff_csv_lines"
@@ -31,24 +32,38 @@ STAFF_INTENDED_TYPES = {
 
 
 def csv_records(lines: DataFrame, header=STAFF_HEADER, null_tokens=STAFF_NULL_TOKENS) -> DataFrame:
-    """Record lines (not line 1, not blank) parsed as quoted CSV into text columns.
+    """Record lines (not line 1, not blank) parsed as quoted CSV into the text columns of ``header``.
 
-    Values listed in ``null_tokens`` become NULL; nothing is trimmed.
+    Line 1 of each file names its columns, so files may order them differently, have more
+    of them, or lack some, which are then NULL.  A file without line 1 has the order of
+    ``header``.  Values listed in ``null_tokens`` become NULL; nothing is trimmed.
     """
     line = strip_trailing_cr("value")
+    titles = lines.where("line_no = 1").select(F.col("file_name").alias("_file"), F.regexp_replace(line, r"\A\x{FEFF}", "").alias("_titles"))
+    width = max(len(header), titles.agg(F.max(csv_field_count(F.col("_titles")))).first()[0] or 0)
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+
+    def fields(text: str) -> Column:
+        return F.from_csv(text, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+
+    titles = compute_once(titles.dropDuplicates(["_file"]), _t=fields("_titles"))
+    names = F.array(*[F.trim(F.col(f"_t.c{i}")) for i in range(width)])
+    titles = titles.select("_file", F.struct(*[F.array_position(names, c).cast("int").alias(c) for c in header]).alias("_at"))
+
     body = lines.where((F.col("line_no") > 1)).select("file_name", "line_no", line.alias("_line"))
-    body = body.where(F.trim(F.col("_line")) != "")
-    schema = ", ".join(f"`{c}` STRING" for c in header)
-    parsed = compute_once(body, _r=F.from_csv(
-        "_line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}))
-    return parsed.select(
-        "file_name", "line_no",
-        *[F.when(~F.col(f"_r.`{c}`").isin(*null_tokens), F.col(f"_r.`{c}`")).alias(c) for c in header])
+    body = body.where(F.trim(F.col("_line")) != "").join(titles, F.col("file_name") == F.col("_file"), "left")
+    parsed = compute_once(body, _r=fields("_line"))
+    parsed = compute_once(parsed, _v=F.array(*[F.col(f"_r.c{i}") for i in range(width)]))
+
+    def value(i: int, name: str) -> Column:
+        return F.get("_v", F.coalesce(F.col(f"_at.`{name}`"), F.lit(i + 1)) - 1)
+
+    return parsed.select("file_name", "line_no", *[F.when(~value(i, c).isin(*null_tokens), value(i, c)).alias(c) for i, c in enumerate(header)])
 
 
 def _fits(c: Column, kind: str) -> Column:
     if kind == "bigint":
-        return c.rlike(STRICT_INTEGER_PATTERN)
+        return c.rlike(STRICT_INTEGER_PATTERN) & c.try_cast("long").isNotNull()
     if kind == "double":
         return c.rlike(_DOUBLE_PATTERN)
     if kind == "boolean":

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,26 +85,42 @@ def cluster_for_partitions(df: DataFrame, partition_cols: list[str], spread_cols
     return df.repartition(*[F.col(c) for c in partition_cols], *spread_cols)
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_REPLACED = "_version_"  # names that begin with an underscore are left out when the table's own folder is listed
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
+def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace exactly the partitions ``df`` has rows for; others stay as they are.
 
-    ``insertInto`` honours dynamic partition overwrite only through the session
-    setting, so it is switched on for this one write and restored afterwards.
+    The rows go to a new folder beside the table's files.  Only when all of them are written does
+    each partition point to its new files, in one catalog change, so a run that stops
+    earlier leaves the old rows readable, and ``df`` may read from the table itself.
+    Earlier versions of a partition stay on storage for readers that still use them; a
+    ``_version_`` folder can go once no partition's location lies in it.
     """
     spark = df.sparkSession
-    cols = spark.table(table).columns
-    previous = spark.conf.get(_OVERWRITE_MODE, None)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        df.select(*cols).write.mode("overwrite").insertInto(table)
-    finally:
-        if previous is None:
-            spark.conf.unset(_OVERWRITE_MODE)
+    target = spark.table(table)
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    folder = f"{described.first()['data_type'].rstrip('/')}/{unique_name(_REPLACED)}"
+    df.select(*target.columns).write.partitionBy(*keys).parquet(folder)
+    where = F.regexp_extract("_metadata.file_path", f"{_REPLACED}[^/]*/(.*)/[^/]*$", 1).alias("name")
+    written = spark.read.schema(target.schema).parquet(folder)
+    rows = written.select(*(F.col(f"`{k}`").cast("string") for k in keys), where).distinct().collect()  # one row per partition
+    known = {r[0].replace("=null", "=__HIVE_DEFAULT_PARTITION__") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def text(value: str | None) -> str:
+        return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    new = []
+    for *values, name in map(tuple, rows):
+        name = unquote(name)
+        spec = f"PARTITION ({', '.join(f'`{k}` = {text(v)}' for k, v in zip(keys, values))})"
+        if name in known:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {text(f'{folder}/{name}')}")
         else:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+            new.append(f"{spec} LOCATION {text(f'{folder}/{name}')}")
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
 
 
 def stage(df: DataFrame, prefix: str = "stage") -> DataFrame:

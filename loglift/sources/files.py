@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, value STRING"
@@ -125,5 +126,5 @@ def read_csv_positional(spark: SparkSession, path: str, n_fields: int) -> DataFr
 
 def create_from_records(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A DataFrame from literal records (dicts keyed by column name)."""
-    names = [part.strip().split()[0].strip("`") for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in records], schema)

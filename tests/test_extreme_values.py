@@ -1,8 +1,13 @@
 """One extreme line must not spoil the results of others."""
 
+import random
+
+import pytest
+
 from loglift.functions.text import epoch_text_to_ntz
 from loglift.operators.components import connected_components
-from loglift.plans import network
+from loglift.plans import accounting, learning, network, raw
+from loglift.streaming import jobs
 
 
 def _line(time, site, sent):
@@ -27,3 +32,66 @@ def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(f"{i:04}", f"{i + 1:04}") for i in range(300)] + [("x", "y"), ("y", "x"), (None, "x"), ("z", "z")], "src string, dst string")
     found = dict(connected_components(edges).groupBy("component").count().collect())
     assert found == {"0000": 301, "x": 2, "z": 1}
+
+
+def _tagged(extreme):
+    """Ordinary lines of two sites; with ``extreme`` also lines of others that hold the limits of 64 bits in every number field."""
+    rng, values = random.Random(4), []
+    for i in range(120):
+        time, site = 1773100800 + 7200 * (i // 2), "AB"[i % 2]
+        values.append(_line(time, site, rng.randrange(10**6)))
+        values.append(f"rule,c,ap1,tenant,{time},1,2,{i},5,1,x,60,{site},WAN1,web")
+        values.append(f"local,c,ap1,tenant,{time},1,2,{i},5,1,x,60,{site},WAN1,{'BA'[i % 2]},WAN1,web")
+    values.append("audit,1,bwMonLog,2026-03-10 00:00:00,7,f.gz")
+    for limit in (2**63 - 1, -(2**63), 2 * 10**18) if extreme else ():
+        for time in (1773100800, limit):
+            common = f"c,ap9,other,{time},{limit},{limit},{limit},{limit},{limit},x,"
+            for duration in (60, limit):
+                values += 2 * [f"bwMonLog,{common}{duration},X,WAN1,{limit},{limit}", f"rule,{common}{duration},X,WAN1,web", f"local,{common}{duration},X,WAN1,Y,WAN1,web"]
+        values += 2 * [f"audit,{limit},other,2026-03-10 00:00:00,{limit},g.gz"]
+    return [("f" if "ap9" not in v and "other" not in v else "g", i + 1, v) for i, v in enumerate(values)]
+
+
+REPORTS = [
+    network.site_bandwidth_totals, network.hourly_site_bandwidth, network.tenant_daily_usage, network.top_sites_by_traffic, network.rule_traffic_share,
+    network.site_to_site_traffic, network.appliance_activity, network.circuit_daily_peak, network.circuit_billing_rate, network.reporting_gaps,
+    network.sessionize_site_activity, network.bandwidth_anomalies, network.late_record_report, accounting.reconcile_audit_counts,
+    accounting.audit_run_history, accounting.tagged_line_outcomes, accounting.approx_site_octet_quantiles, learning.forecast_site_bandwidth,
+    learning.site_hour_profiles,
+]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, tmp_path_factory):
+    found = []
+    for extreme in (False, True):
+        folder = tmp_path_factory.mktemp("extreme")
+        spark.createDataFrame(_tagged(extreme), "file_name string, line_no long, value string").write.parquet(f"{folder}/tagged_log_lines.parquet")
+        found.append(str(folder))
+    return found
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda r: r.__name__)
+def test_reports_keep_all_other_rows(spark, folders, report):
+    def text(row):  # sums of doubles depend on their order in the last digits
+        return str([f"{v:.9g}" if isinstance(v, float) else v for v in row])
+
+    plain, extreme = ({text(r) for r in report(spark, folder).collect()} for folder in folders)
+    assert plain <= extreme
+
+
+def test_streamed_hours_survive_extreme_lines(spark, folders, tmp_path):
+    from loglift.sinks.tables import fresh_database
+
+    table = f"{fresh_database(spark, 'hours')}.hours"
+    lines = spark.readStream.schema("file_name string, line_no long, value string").parquet(f"{folders[1]}/tagged_log_lines.parquet")
+    jobs.start_hourly_site_bandwidth(lines, table, str(tmp_path / "checkpoint")).awaitTermination()
+    expected = {str(r) for r in network.hourly_site_bandwidth(spark, folders[0]).collect()}
+    assert expected <= {str(r) for r in spark.table(table).drop("day").collect()}
+
+
+def test_feed_comparison_survives_extreme_lines(spark, folders, table_dir):
+    folder = table_dir("raw_log_lines", [("r", 1, "Mar 10 00:00:00 ap9 bwMonLog, siteName=X, generateTime=1773100800, sentOctets=9223372036854775807, recvdOctets=9")],
+                       "file_name string, line_no long, value string")
+    spark.read.parquet(f"{folders[1]}/tagged_log_lines.parquet").write.parquet(f"{folder}/tagged_log_lines.parquet")
+    assert {r.siteName for r in raw.reconcile_log_feeds(spark, folder).collect()} == {"A", "B", "X"}
