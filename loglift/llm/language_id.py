@@ -23,8 +23,9 @@ from loglift.llm.words import TextSlice, text_slices
 
 N_FEATURES = 1 << 15
 ORDERS = (1, 2, 3)
-#: Most documents of each language that train the weights, chosen by a hash of their ids.
-MAX_PER_LANGUAGE = 1200
+#: Most documents of each language that train the weights, chosen by a hash of their ids.  Up to
+#: 1000, Spark cuts the ranking off in every task, so no task ranks a whole language.
+MAX_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
 

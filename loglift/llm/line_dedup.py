@@ -23,14 +23,14 @@ LG_REGISTERS = 12
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each line with a visible character.
+    """One row for each site and line with a visible character, however often the site has the line.
 
     Lines are compared without the white space around them; a null site is a site of its own.
     """
     line = F.explode(F.split("text", "\n")).alias("line")
     return (documents.select(F.xxhash64("source").alias("site"), line)
             .select("site", F.btrim("line", F.lit(WHITE)).alias("line")).where("line != ''")
-            .select("site", F.xxhash64("line").alias("line")))
+            .select("site", F.xxhash64("line").alias("line")).distinct())
 
 
 def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -42,7 +42,7 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataF
     spread = (lines.join(shared, "line").groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LG_REGISTERS)).alias("sketch"))
               .select("line", F.hll_sketch_estimate("sketch").alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)))
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    exact = lines.join(near, "line").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("exact"))
+    exact = lines.join(near, "line").groupBy("line").agg(F.count(F.lit(1)).alias("exact"))
     return (spread.join(exact, "line", "left").select("line", F.coalesce("exact", "sites").alias("sites"))
             .where(F.col("sites") >= min_sites))
 

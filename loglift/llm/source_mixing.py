@@ -62,7 +62,7 @@ def mix_sources(documents: DataFrame, seed: int = 5, weights: tuple[int, ...] =
     """How often each document is taken: ``doc_id, size, source, source_size, target, row_hash, copies``.
 
     Keys come from a hash of id and text, so reruns agree.  Equal rows have equal keys; which of them is
-    taken makes no difference.  Documents without words are never taken beyond whole epochs.
+    taken makes no difference.  Documents without words count for nothing and are taken by their keys like others.
     """
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     slim = checkpointed(documents.select(
