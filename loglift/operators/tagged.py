@@ -74,7 +74,9 @@ def routed_records(lines: DataFrame, layouts=TAGGED_LAYOUTS) -> DataFrame:
     return wide_projection(c, layouts)
 
 
-def wide_projection(classified: DataFrame, layouts=TAGGED_LAYOUTS) -> DataFrame:
+def wide_projection(classified: DataFrame, layouts=TAGGED_LAYOUTS, with_rejected: bool = False) -> DataFrame:
+    """Routed rows with the columns of all layouts; with ``with_rejected`` also the rejected
+    lines, their text in ``value`` and their ``reason``, so both come from one parse."""
     f = F.col("fields")
     tables = [lay.table for lay in layouts]
     cols = [F.col("outcome").alias("target"), F.col("file_name"), F.col("line_no")]
@@ -91,6 +93,9 @@ def wide_projection(classified: DataFrame, layouts=TAGGED_LAYOUTS) -> DataFrame:
             cond = F.col("outcome").isin(owners)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         cols.append(expr.alias(name))
+    if with_rejected:
+        tables.append(REJECTED)
+        cols += [F.when(F.col("outcome") == REJECTED, F.col("value")).alias("value"), F.col("reason")]
     return classified.where(F.col("outcome").isin(tables)).select(*cols)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglift.operators.documents import BAD, GOOD, publisher_rows, site_documents
+from loglift.operators.documents import BAD, GOOD, chunked_documents, publisher_rows, site_documents
 from loglift.sinks.http import OUTCOME_SCHEMA, Transport, alert_text, notify, post_documents
 from loglift.sinks.tables import append_table, ensure_table, stage, staged, unique_name
 
@@ -35,13 +35,18 @@ def ensure_outbox(spark: SparkSession, database: str) -> None:
         ensure_table(spark, f"{database}.{name}", ddl)
 
 
-def queue_site_documents(lines: DataFrame, database: str) -> None:
-    """Stores the site documents of raw lines in the outbox, after their bad rows in the quarantine.  Nothing is sent."""
+def queue_site_documents(lines: DataFrame, database: str, max_records: int | None = None) -> None:
+    """Stores the site documents of raw lines in the outbox, after their bad rows in the quarantine.  Nothing is sent.
+
+    With ``max_records`` large sites get several documents of at most so many records.
+    """
     ensure_outbox(lines.sparkSession, database)
     with staged(publisher_rows(lines).where(F.col("status").isin(GOOD, BAD)), "matched") as rows:
         append_table(rows.where(F.col("status") == BAD), f"{database}.quarantine")
-        documents = site_documents(rows.where(F.col("status") == GOOD)).withColumn("chunk", F.lit(0))
-        append_table(documents.withColumn("document", F.sha2(F.concat_ws("\n", "siteName", "payload"), 256)), f"{database}.outbox")
+        good = rows.where(F.col("status") == GOOD)
+        documents = chunked_documents(good, max_records) if max_records else site_documents(good).withColumn("chunk", F.lit(0))
+        name = F.sha2(F.concat_ws("\n", "siteName", "chunk", "payload"), 256)
+        append_table(documents.withColumn("document", name), f"{database}.outbox")
 
 
 def pending_documents(spark: SparkSession, database: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import LINE_SCHEMA
 from loglift.plans.loads import (
     load_bandwidth_days,
+    load_tagged_folder,
     load_tagged_lines,
     read_reloaded_tables,
     read_routed_tables,
@@ -88,3 +89,14 @@ def test_new_table_and_clone_fail_when_present(spark):
         .write.insertInto(f"{db}.copy")
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.copy").collect()]
     assert parts == ["part_date=2024-01-01"]
+
+
+def test_a_folder_of_text_files_loads_like_its_lines(spark, tmp_path):
+    values = [bw(1704067589), "rule,short", "audit,1,x,ts,2,a.gz", "other,1"]
+    (tmp_path / "logs" / "day").mkdir(parents=True)
+    (tmp_path / "logs" / "day" / "a b.csv").write_text("\n".join(values) + "\n")
+    db, same = fresh_database(spark, "t_folder"), fresh_database(spark, "t_lines")
+    assert load_tagged_folder(spark, str(tmp_path / "logs"), db) == {"rejected": 1}
+    load_tagged_lines(lines(spark, [("day/a b.csv", i + 1, v) for i, v in enumerate(values)]), same)
+    assert rows_of(read_routed_tables(spark, db)) == rows_of(read_routed_tables(spark, same))
+    assert rows_of(spark.table(f"{db}.tagged_quarantine")) == [("day/a b.csv", 2, "rule,short", "too_few_fields")]
