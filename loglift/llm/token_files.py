@@ -166,8 +166,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     tokenize_sorted(documents, tokenizer).write.option("compression", "zstd").parquet(plain)
     stored = spark.read.parquet(plain)
     counts, ids = stored.where("counts IS NOT NULL"), stored.where("counts IS NULL").drop("counts")
-    by_id = (counts.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
-             .groupBy("id").agg(F.sum("n")).toArrow())                       # at most one row per vocabulary entry
+    present = F.filter(F.transform("counts", lambda n, i: F.struct(i.alias("id"), n.alias("n"))), lambda x: x["n"] > 0)
+    by_id = (counts.select(F.explode(present).alias("of")).select("of.*").groupBy("id").agg(F.sum("n")).toArrow())                       # at most one row per vocabulary entry
     by_part = sorted(counts.select("part", "before").collect())              # one row per part
     starts, total = {}, 0
     for part, n in by_part:
