@@ -32,6 +32,8 @@ BLOCK_IDS = 512
 #: Documents are grouped in segments of about so many ids.
 SEGMENT_IDS = 1 << 19
 END_ID = 2
+#: Words whose ids a task remembers.
+MOST_WORDS = 400_000
 _WHITE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 
@@ -119,7 +121,8 @@ def _word_cache(tokenizer: str) -> WordCache:
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
     known = Tokenizer.from_str(tokenizer)
-    return WordCache(lambda words: [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)])
+    return WordCache(lambda words: [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)],
+                     most=MOST_WORDS)
 
 
 def tokenize_sorted(documents: DataFrame, tokenizer: str) -> DataFrame:
