@@ -65,24 +65,41 @@ def fingerprint_texts(texts: DataFrame, text: str = "text") -> DataFrame:
     return voting.groupBy(*keys).agg(*vote_sums(F.col("hashed"), F.col("weight"))).select(*keys, bits_of_votes().alias("bits"))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, agreeing: int = 3) -> DataFrame:
-    """All pairs ``a < b`` of distinct values of ``bits`` that differ in at most ``radius`` bits.
-
-    ``agreeing`` blocks make up a table's key.  More of them mean more tables with longer keys, as
-    larger collections need.  Equal fingerprints are one value here, however many rows have them.
-    """
+def _block_tables(values: DataFrame, radius: int, agreeing: int) -> DataFrame:
+    """``table, key`` for each row of ``values``, once for every choice of ``agreeing`` blocks of its ``bits``."""
     n_blocks = radius + agreeing
     edges = [BITS * i // n_blocks for i in range(n_blocks + 1)]
     masks = []
     for blocks in combinations(range(n_blocks), agreeing):
         mask = sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in blocks)
         masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    values = fingerprints.select("bits").where("bits IS NOT NULL").distinct()
-    tables = values.select("bits", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in masks))).alias("table", "key"))
+    return values.select("*", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in masks))).alias("table", "key"))
+
+
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, agreeing: int = 3) -> DataFrame:
+    """All pairs ``a < b`` of distinct values of ``bits`` that differ in at most ``radius`` bits.
+
+    ``agreeing`` blocks make up a table's key.  More of them mean more tables with longer keys, as
+    larger collections need.  Equal fingerprints are one value here, however many rows have them.
+    """
+    tables = _block_tables(fingerprints.select("bits").where("bits IS NOT NULL").distinct(), radius, agreeing)
     a, b = tables.withColumnRenamed("bits", "a"), tables.withColumnRenamed("bits", "b")
     return a.join(b, ["table", "key"]).where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)).select("a", "b").distinct()
 
 
+def first_near(fingerprints: DataFrame, radius: int = RADIUS, agreeing: int = 3) -> DataFrame:
+    """``bits, first_near_id``: for each distinct fingerprint the least ``doc_id`` of those within ``radius`` bits, itself included.
+
+    Pairs are reduced to the least id where they are found and never stored, so the result and what is
+    shuffled for it grow with the fingerprints, also where many are close to each other.
+    """
+    firsts = fingerprints.where("bits IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    tables = _block_tables(firsts, radius, agreeing)
+    other = tables.select("table", "key", F.col("bits").alias("other"), F.col("first_id").alias("other_id"))
+    near = tables.join(other, ["table", "key"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= radius)
+    return near.groupBy("bits").agg(F.min("other_id").alias("first_near_id"))
+
+
 def with_next(documents: DataFrame, blocks_per_partition: int = 4, sampled: int = 16) -> DataFrame:
     """``block, place, copied, doc_id, text, next_text`` in descending order of id; the first follows the last.
 
@@ -126,12 +143,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("is_edited") == 0, F.col("bits"))).alias("bits"), F.max(F.when(F.col("is_edited") == 1, F.col("bits"))).alias("edited_bits"))
     prints = checkpointed(prints.withColumn("next_bits", F.lead("bits").over(W.partitionBy("block").orderBy("place"))).where(~F.col("copied")))
 
-    firsts = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    pairs = near_fingerprints(prints)
-    both_ways = pairs.union(pairs.select("b", "a")).toDF("bits", "other")
-    near = both_ways.join(firsts.select(F.col("bits").alias("other"), "first_id"), "other").select("bits", "first_id")
-    near = near.union(firsts).groupBy("bits").agg(F.min("first_id").alias("first_near_id"))
-    return prints.join(near, "bits").select(
+    return prints.join(first_near(prints), "bits").select(
         "doc_id", "n_chars", "edited_sha256", F.lpad(F.hex("bits"), 16, "0").alias("fingerprint"),
         F.lpad(F.hex("edited_bits"), 16, "0").alias("edited_fingerprint"),
         likeness(F.col("bits"), F.col("edited_bits")).alias("near_edited"), likeness(F.col("bits"), F.col("next_bits")).alias("near_next"), "first_near_id")

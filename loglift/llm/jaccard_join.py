@@ -16,9 +16,14 @@ The boundary is where enumerating would cost more than scanning.
 What keeps the lists short: equal sets are one set.  Each set enters the lists with a
 quarter of its shingles and some more, the first by hash.  Most sets share too few of
 those with any other to have a partner, and are done.  The others are listed under
-their rarest shingles only.  Long lists come from families of copies; their pairs are
-never written out: families are cut in blocks, pairs of blocks are compared as
-matrices, and each comparison returns at most one link per set.
+their rarest shingles only.  Long lists come from families of copies, or of texts that
+quote the same passage; their pairs are never written out.  A family is cut in blocks,
+and each block is compared with the first one as a matrix, which returns at most one link
+per set.  That links nearly all copies.  The others are listed once more, now under the
+shingles that are rarest in their family, where texts that only share a passage no longer
+meet.  Of those that do, the sets of the largest linked group are not compared with each
+other.  So the work grows with a family, and with its square only for sets that are alike
+in rare shingles too and yet not linked.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -121,13 +127,17 @@ def _subset_batches(boundary: int):
     return run
 
 
-def _compare_blocks(table: pa.Table) -> pa.Table:
-    """Links each set of a pair of blocks to the first one it is connected with, by similar sets among them."""
-    names = table.column("set").to_numpy()
+def _lists_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names and sizes of the sets of a table, and the shingles of all."""
     lists = table.column("shingles").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
-    values, column, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    return table.column("set").to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy()
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links each set of a pair of blocks to the first one it is connected with, by similar sets among them."""
+    names, sizes, values = _lists_of(table)
+    values, column, count = np.unique(values, return_inverse=True, return_counts=True)
     rank = np.cumsum(count > 1) - 1
     owner = np.repeat(np.arange(len(names)), sizes)
     shared = count[column] > 1
@@ -153,6 +163,34 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"src": names[linked], "dst": names[label[linked]]})
 
 
+def _rarest_in_family(table: pa.Table) -> pa.Table:
+    """``src, shingle``: of each set outside the first block, or of all if there is no other, as many shingles as one of
+    must meet any similar set.  Those rare in the first block come first, so all blocks of a family agree on the order."""
+    block = table.column("block")
+    names, sizes, values = _lists_of(table.filter(pc.equal(block, pc.max(block))))
+    known, times = np.unique(_lists_of(table.filter(pc.equal(block, 0)))[2], return_counts=True)
+    common = np.zeros(len(values), dtype=np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        common = np.where(known[at] == values, times[at], 0)
+    owner = np.repeat(np.arange(len(names)), sizes)
+    order = np.lexsort((values, common, owner))
+    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = place < np.repeat(sizes - _needed(sizes) + 1, sizes)
+    family = np.uint64(table.column("family")[0].as_py() % (1 << 64))
+    return pa.table({"src": names[owner[first]], "shingle": mix(values[order][first].view(np.uint64) ^ mix(np.array([family]))).view(np.int64)})
+
+
+def _compare_with_first(table: pa.Table) -> pa.Table:
+    """Links within a block and to the family's first one; in families of several blocks also the sets' rarest shingles."""
+    links = _compare_blocks(table)
+    links = links.append_column("shingle", pa.nulls(len(links), pa.int64()))
+    if table.column("n_blocks")[0].as_py() == 1:
+        return links
+    rare = _rarest_in_family(table)
+    return pa.concat_tables([links, pa.table({"src": rare["src"], "dst": pa.nulls(len(rare), pa.int64()), "shingle": rare["shingle"]})])
+
+
 def _best_boundary(survivors: DataFrame, lists: DataFrame) -> int:
     """The set size up to which enumerating subsets costs less than scanning lists, from counts per size."""
     small = lists.where(F.col("n_shingles") <= MOST_SMALL).groupBy("n_shingles").agg(F.sum("length").alias("scanned"))
@@ -171,13 +209,47 @@ def _similar(a: Column, b: Column) -> Column:
     return 100 * overlap >= 75 * (F.size(a) + F.size(b) - overlap)
 
 
+def _n_blocks() -> Column:
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set"), n_blocks).cast("int")
+
+
 def _family_links(members: DataFrame, full: DataFrame) -> DataFrame:
-    """Links within families, found by comparing pairs of blocks."""
-    rows = members.join(full, "set")
-    sizes = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    rows = rows.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set"), F.col("n_blocks")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    """Links that connect all similar sets of each family; ``members`` has ``set, n_shingles, family``."""
+    blocks = members.join(members.groupBy("family").agg(_n_blocks().alias("n_blocks")), "family").withColumn("block", _block(F.col("n_blocks")))
+    met = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
+    rows = blocks.join(full, "set").select("family", "n_blocks", "block", F.explode(met).alias("other"), "set", "shingles")
+    first = checkpointed(rows.groupBy("family", "other").applyInArrow(_compare_with_first, "src long, dst long, shingle long"))
+    links = first.where("shingle IS NULL").select("src", "dst")
+    meeting = checkpointed(_still_meeting(links, first.where("shingle IS NOT NULL").select(F.col("src").alias("set"), "shingle")))
+    return links.union(_links_between_groups(members, full, meeting))
+
+
+def _still_meeting(links: DataFrame, listed: DataFrame) -> DataFrame:
+    """``set, group, dst``: sets that share a listed shingle with one that ``links`` do not connect them to, and the least of those that share it."""
+    groups = connected_components(links.join(listed.select(F.col("set").alias("src")).distinct(), "src", "left_semi")).toDF("set", "group")
+    listed = listed.join(groups, "set", "left").select("set", "shingle", F.coalesce("group", "set").alias("group"))
+    mixed = listed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.min("set").alias("dst")).where("a != b")
+    return listed.join(mixed.select("shingle", "dst"), "shingle").select("set", "group", "dst").distinct()
+
+
+def _links_between_groups(members: DataFrame, full: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Links between sets of different groups, from comparing blocks of those that meet."""
+    families = connected_components(meeting.select(F.col("set").alias("src"), "dst")).toDF("set", "family")
+    rows = families.join(meeting.select("set", "group").distinct(), "set").join(members.select("set", "n_shingles"), "set")
+
+    # The blocks of the largest group come after the others' and meet only those.
+    largest = rows.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rows = rows.join(largest, "family").withColumn("linked", F.col("group") == F.col("largest"))
+    sizes = rows.groupBy("family", "linked").agg(_n_blocks().alias("n"))
+    sizes = sizes.groupBy("family").agg(F.sum(F.when(~F.col("linked"), F.col("n"))).cast("int").alias("n_open"),
+                                        F.sum(F.when(F.col("linked"), F.col("n"))).cast("int").alias("n_linked"))
+    rows = rows.join(sizes, "family").withColumn("block", F.when(F.col("linked"), F.col("n_open") + _block(F.col("n_linked"))).otherwise(_block(F.col("n_open"))))
+    last = F.when(F.col("linked"), F.col("n_open")).otherwise(F.col("n_open") + F.col("n_linked")) - 1
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), last))).join(full, "set")
     return (rows.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set", "shingles")
             .groupBy("family", "i", "j").applyInArrow(_compare_blocks, "src long, dst long"))
 

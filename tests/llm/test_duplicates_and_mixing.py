@@ -53,6 +53,40 @@ def test_short_texts_link_only_when_similar(spark, monkeypatch):
     assert chosen[0] >= 4
 
 
+def passage_texts(n, own=90, shared=110):
+    """Texts made up for the test: unrelated but for a passage that all quote."""
+    passage = " ".join(f"p{i}" for i in range(shared))
+    return [" ".join(f"t{k}x{i}" for i in range(own)) + " " + passage for k in range(n)]
+
+
+def test_families_of_many_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 6)
+    texts = passage_texts(60)
+    texts += [t.replace(f"t{k}x3 ", "edited ") for k, t in enumerate(texts[:20])]
+    base = [f"f{i}" for i in range(200)]
+    texts += [" ".join([*base[:2 * k], f"edit{k}", *base[2 * k + 1:]]) for k in range(60)]
+    # Each of a chain is similar to the next one only; its middle is far from most.
+    chain = [f"c{i}" for i in range(900)]
+    texts += [" ".join(chain[12 * k: 12 * k + 160]) for k in range(50)]
+    # Shortened copies: some are similar to the whole text, some only to each other.
+    texts += [" ".join(base[:120 + k]) for k in range(50)]
+    rows = [(i, t, "s", "x", "y") for i, t in enumerate(texts)]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, got.collect()), key=str) == expected_groups(rows)
+
+
+def test_texts_that_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    families, met, still_meeting = [], [], jaccard_join._still_meeting
+    family_links = jaccard_join._family_links
+    monkeypatch.setattr(jaccard_join, "_family_links", lambda members, full: families.append(members.count()) or family_links(members, full))
+    monkeypatch.setattr(jaccard_join, "_still_meeting", lambda *found: met.append(still_meeting(*found)) or met[-1])
+    rows = [(i, t, "s", "x", "y") for i, t in enumerate(passage_texts(400))]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
+    assert got.where("component_id != doc_id").count() == 0
+    assert families[0] > 300 and met[0].count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(made_up_documents(), SCHEMA)
     kept = jaccard_join.without_near_duplicates(docs)
@@ -123,6 +157,9 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
     expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
     found = fingerprints.near_fingerprints(spark.createDataFrame([(v,) for v in signed + signed[:5] + [None]], "bits long"))
     assert expected and {tuple(r) for r in found.collect()} == expected
+    named = [(7 * k % 101, v) for k, v in enumerate(signed + signed[:5])] + [(None, signed[0]), (3, None)]
+    first = {v: min(i for i, w in named if i is not None and w is not None and ((v ^ w) & (2**64 - 1)).bit_count() <= 3) for v in signed}
+    assert dict(map(tuple, fingerprints.first_near(spark.createDataFrame(named, "doc_id long, bits long")).collect())) == first
 
 
 def test_next_documents_and_likeness(spark):
