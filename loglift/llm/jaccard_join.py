@@ -17,12 +17,12 @@ What keeps the lists short: equal sets are one set.  Each set enters the lists w
 quarter of its shingles and some more, the first by hash.  Most sets share too few of
 those with any other to have a partner, and are done.  The others are listed under
 their rarest shingles only.  Long lists come from families of copies, or of texts that
-quote the same passage; their pairs are never written out.  A family is cut in blocks,
-and each block is compared with the first one as a matrix, which returns at most one link
-per set.  That links nearly all copies.  The others are listed once more, now under the
-shingles that are rarest in their family, where texts that only share a passage no longer
-meet.  Of those that do, the sets of the largest linked group are not compared with each
-other.  So the work grows with a family, and with its square only for sets that are alike
+quote the same passage; their pairs are never written out.  A family is cut in blocks, and
+pairs of blocks are compared as matrices, which return at most one link per set.  In
+families of many blocks each is compared with the first one only.  That links most
+copies.  All are listed once more, now under the shingles that are rarest in their
+family, where texts that only share a passage no longer meet.  Of those that do, the sets
+of the largest linked group are not compared with each other.  So the work grows with a family, and with its square only for sets that are alike
 in rare shingles too and yet not linked.
 """
 
@@ -50,7 +50,9 @@ MOST_SMALL = 12
 #: Lists up to this length are written out as pairs.
 SHORT_LIST = 16
 #: Sets and shingles of a block, on average.
-BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
+BLOCK_SETS, BLOCK_SHINGLES = 768, 1 << 18
+#: Families up to so many blocks compare all pairs of them; sending each set so often costs less than listing it again.
+FEW_BLOCKS = 8
 
 
 def _needed(n):
@@ -181,11 +183,11 @@ def _rarest_in_family(table: pa.Table) -> pa.Table:
     return pa.table({"src": names[owner[first]], "shingle": mix(values[order][first].view(np.uint64) ^ mix(np.array([family]))).view(np.int64)})
 
 
-def _compare_with_first(table: pa.Table) -> pa.Table:
-    """Links within a block and to the family's first one; in families of several blocks also the sets' rarest shingles."""
+def _compare_family_blocks(table: pa.Table) -> pa.Table:
+    """Links within a pair of blocks; in families of many blocks also the rarest shingles of the second one's sets."""
     links = _compare_blocks(table)
     links = links.append_column("shingle", pa.nulls(len(links), pa.int64()))
-    if table.column("n_blocks")[0].as_py() == 1:
+    if not table.column("many")[0].as_py():
         return links
     rare = _rarest_in_family(table)
     return pa.concat_tables([links, pa.table({"src": rare["src"], "dst": pa.nulls(len(rare), pa.int64()), "shingle": rare["shingle"]})])
@@ -220,11 +222,15 @@ def _block(n_blocks: Column) -> Column:
 def _family_links(members: DataFrame, full: DataFrame) -> DataFrame:
     """Links that connect all similar sets of each family; ``members`` has ``set, n_shingles, family``."""
     blocks = members.join(members.groupBy("family").agg(_n_blocks().alias("n_blocks")), "family").withColumn("block", _block(F.col("n_blocks")))
-    met = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
-    rows = blocks.join(full, "set").select("family", "n_blocks", "block", F.explode(met).alias("other"), "set", "shingles")
-    first = checkpointed(rows.groupBy("family", "other").applyInArrow(_compare_with_first, "src long, dst long, shingle long"))
-    links = first.where("shingle IS NULL").select("src", "dst")
-    meeting = checkpointed(_still_meeting(links, first.where("shingle IS NOT NULL").select(F.col("src").alias("set"), "shingle")))
+    blocks = blocks.withColumn("many", F.col("n_blocks") > FEW_BLOCKS)
+    met = F.when(F.col("many") & (F.col("block") > 0), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    rows = blocks.withColumn("other", F.explode(met)).join(full, "set")
+    rows = rows.select("family", "many", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set", "shingles")
+    found = checkpointed(rows.groupBy("family", "i", "j").applyInArrow(_compare_family_blocks, "src long, dst long, shingle long"))
+    links, listed = found.where("shingle IS NULL").select("src", "dst"), found.where("shingle IS NOT NULL").select(F.col("src").alias("set"), "shingle")
+    if listed.isEmpty():
+        return links
+    meeting = checkpointed(_still_meeting(links, listed))
     return links.union(_links_between_groups(members, full, meeting))
 
 

@@ -61,6 +61,7 @@ def passage_texts(n, own=90, shared=110):
 
 def test_families_of_many_blocks_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 6)
+    monkeypatch.setattr(jaccard_join, "FEW_BLOCKS", 2)
     texts = passage_texts(60)
     texts += [t.replace(f"t{k}x3 ", "edited ") for k, t in enumerate(texts[:20])]
     base = [f"f{i}" for i in range(200)]
@@ -77,6 +78,7 @@ def test_families_of_many_blocks_match_brute_force(spark, monkeypatch):
 
 def test_texts_that_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "FEW_BLOCKS", 2)
     families, met, still_meeting = [], [], jaccard_join._still_meeting
     family_links = jaccard_join._family_links
     monkeypatch.setattr(jaccard_join, "_family_links", lambda members, full: families.append(members.count()) or family_links(members, full))
