@@ -54,3 +54,14 @@ def test_nothing_to_replace(spark, table):
     before = rows_of(spark, table)
     replace_partitions(made(spark, []), table)
     assert rows_of(spark, table) == before
+
+
+def test_written_rows_are_not_read_again(spark, table):
+    new = made(spark, [(10, "2026-03-10", "b"), (11, None, "100% é")])
+    spark.sparkContext.setJobGroup("replace", "one write")
+    try:
+        replace_partitions(new, table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("replace")) == 1
+    assert {(1, "a"), (10, "b"), (11, "100% é")} <= {(r.v, r.kind) for r in spark.table(table).collect()}
