@@ -135,3 +135,24 @@ def test_refused_documents_are_sent_again_after_a_restart(spark, tmp_path):
     assert sorted((r.line_no, r.siteName) for r in spark.table(table).collect()) == [(1, "FIN-1"), (2, "FIN-2"), (3, "FIN-3")]
     assert [(r.line_no, r.reason) for r in spark.table(f"{table}_quarantine").collect()] == [(4, "no_siteName_key")]
     assert spark.table(f"{table}_outcomes").where("alert IS NOT NULL").count() == 2
+
+
+def test_publishing_does_not_read_earlier_outcomes(spark, tmp_path):
+    """An unreadable file, made up for the test, stands for the outcomes of earlier batches."""
+    from loglift.streaming.jobs import start_raw_publishing
+
+    folder, table = tmp_path / "in", f"{fresh_database(spark, 't_outcomes')}.published"
+    folder.mkdir()
+
+    def run():
+        start_raw_publishing(spark, str(folder), table, str(tmp_path / "ckpt"), "http://collector.invalid", lambda *a: 201).awaitTermination()
+
+    (folder / "a.csv").write_text(_line("FIN-1") + "\n")
+    run()
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}_outcomes").where("col_name = 'Location'").first()["data_type"]
+    with open(f"{location.removeprefix('file:')}/part-unreadable.parquet", "w") as f:
+        f.write("made up: no Parquet file")
+    (folder / "b.csv").write_text(_line("FIN-2") + "\n")
+    run()
+    spark.catalog.refreshTable(table)  # written by the session of the query
+    assert sorted(r.siteName for r in spark.table(table).collect()) == ["FIN-1", "FIN-2"]
