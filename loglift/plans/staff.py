@@ -48,7 +48,7 @@ def csv_records(lines: DataFrame, header=STAFF_HEADER, null_tokens=STAFF_NULL_TO
 
     titles = compute_once(titles.dropDuplicates(["_file"]), _t=fields("_titles"))
     names = F.array(*[F.trim(F.col(f"_t.c{i}")) for i in range(width)])
-    titles = titles.select("_file", F.struct(*[F.array_position(names, c).cast("int").alias(c) for c in header]).alias("_at"))
+    titles = titles.select("_file", *[F.array_position(names, c).cast("int").alias(f"_at_{c}") for c in header])
 
     body = lines.where((F.col("line_no") > 1)).select("file_name", "line_no", line.alias("_line"))
     body = body.where(F.trim(F.col("_line")) != "").join(titles, F.col("file_name") == F.col("_file"), "left")
@@ -56,7 +56,7 @@ def csv_records(lines: DataFrame, header=STAFF_HEADER, null_tokens=STAFF_NULL_TO
     parsed = compute_once(parsed, _v=F.array(*[F.col(f"_r.c{i}") for i in range(width)]))
 
     def value(i: int, name: str) -> Column:
-        return F.get("_v", F.coalesce(F.col(f"_at.`{name}`"), F.lit(i + 1)) - 1)
+        return F.get("_v", F.coalesce(F.col(f"`_at_{name}`"), F.lit(i + 1)) - 1)
 
     return parsed.select("file_name", "line_no", *[F.when(~value(i, c).isin(*null_tokens), value(i, c)).alias(c) for i, c in enumerate(header)])
 
