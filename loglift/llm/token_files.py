@@ -12,18 +12,23 @@ Documents are in ascending order of id, in each file and from file to file by na
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from loglift.llm.word_cache import WordCache, id_lists
+from loglift.llm.word_cache import WordCache
 from loglift.llm.words import row_slices
 from loglift.sinks.tables import shared_dir, unique_name
 
@@ -32,9 +37,21 @@ BLOCK_IDS = 512
 #: Documents are grouped in segments of about so many ids.
 SEGMENT_IDS = 1 << 19
 END_ID = 2
-#: Words whose ids a task remembers.
-MOST_WORDS = 400_000
-_WHITE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+#: Pieces whose ids a Python worker remembers.
+MOST_PIECES = 400_000
+_WHITE = str.maketrans("\t\n\x0b\x0c\r", "     ")
+
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Normalizer and pre-tokenizer of lower-casing byte-level tokenizers.
+_STEPS = [
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [{"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True},
+                                           {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+]
+#: Plain text has ASCII, Latin and Cyrillic characters and common punctuation: composed already, and lower-cased one by one.
+_NOT_PLAIN = re.compile("[^\\0-~\xa1-\u012f\u0131-\u017f\u0400-\u045f\u2010-\u2027\u20ac]")
+#: ``_SPLIT`` for plain text in lower case.
+_PIECES = re.compile(_SPLIT.replace(r"\p{L}", "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f\u0430-\u045f").replace(r"\p{N}", "0-9\xb2\xb3\xb9\xbc-\xbe").replace(r"\s", r" \t-\r"))
 
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -115,48 +132,96 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, sizes
 
 
-def _word_cache(tokenizer: str) -> WordCache:
-    """Encodes words with a tokenizer that drops white space, given as JSON."""
-    from tokenizers import Tokenizer
+class TextEncoder(dict):
+    """Encodes texts with a tokenizer that drops white space, given as JSON; the ids are bytes, 32 bits each.
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
-    known = Tokenizer.from_str(tokenizer)
-    return WordCache(lambda words: [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)],
-                     most=MOST_WORDS)
+    It maps pieces, the parts of a text within which the tokenizer merges, to their ids.  For tokenizers that
+    lower-case and split as ``_STEPS`` say, plain text is cut into pieces here, and each piece is merged by the
+    tokenizer's model once.  Other words go through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: str, most: int = MOST_PIECES) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one core per task
+        known, told = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        self._merge, self._most = known.model.tokenize, most
+        self._words = WordCache(lambda words: [np.array(e.ids, dtype=np.int32).tobytes() for e in known.encode_batch_fast(words, add_special_tokens=False)])
+        self._splits = [told["normalizer"], told["pre_tokenizer"]] == _STEPS and not any(t["normalized"] for t in told["added_tokens"])
+        self._added = [t["content"] for t in told["added_tokens"]]
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x2100) if not _NOT_PLAIN.match(chr(c))}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self._most:  # the pieces met first are the more frequent ones
+            for _ in range(self._most - self._most // 2):
+                self.popitem()
+        ids = self[piece] = array("i", [t.id for t in self._merge(piece.translate(self._letters))]).tobytes()
+        return ids
+
+    def _is_plain(self, text: str) -> bool:
+        return self._splits and not _NOT_PLAIN.search(text) and not any(t in text for t in self._added)
+
+    def _plain_ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _PIECES.findall(text.lower())))
+
+    def ids(self, text: str) -> bytes:
+        if self._is_plain(text):
+            return self._plain_ids(text)
+        words = [w for w in text.translate(_WHITE).split(" ") if w]
+        others = {w for w in words if not self._is_plain(w)}
+        self._words.learn(others)
+        return b"".join(self._words[w] if w in others else self._plain_ids(w) for w in words)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return TextEncoder(tokenizer)
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, n``: the sums of a task's ``counts``, which can differ in length, without ids that are absent."""
+    total = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        for counts in batch.column("counts"):
+            more = counts.values.to_numpy()
+            total = np.pad(total, (0, max(0, len(more) - len(total))))
+            total[: len(more)] += more
+    present = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(total[present])], ["id", "n"])
 
 
 def tokenize_sorted(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``part, before, doc_id, ids`` in ascending order of ``doc_id``, each document ending with ``END_ID``.
 
-    ``before`` counts the part's earlier ids.  Null texts are empty.  Null ids come first, equal ones in
-    order of their texts' hashes.  One more row for each part has no ``ids`` but ``counts``, how often
-    the part has each id.
+    ``ids`` are bytes, 32 bits for each id.  ``before`` counts the part's earlier ids.  Null texts are empty.
+    Null document ids come first, equal ones in order of their texts' hashes.  One more row for each part has
+    no ``ids`` but ``counts``, how often the part has each id.
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end, before = _word_cache(tokenizer), np.int32(END_ID).tobytes(), 0
+        encoder, end, before = _encoder(tokenizer), np.int32(END_ID).tobytes(), 0
         part, frequency = TaskContext.get().partitionId(), np.zeros(0, dtype=np.int64)
         for batch in parts:
             for first, to in row_slices(batch.column("text")):
-                texts = batch.column("text").slice(first, to - first).fill_null("").cast(pa.binary()).to_pylist()
-                words = [[w for w in t.translate(_WHITE).decode().split(" ") if w] for t in texts]
-                cache.learn(w for found in words for w in found)
-                ids = [cache.ids(found) + end for found in words]
+                texts = batch.column("text").slice(first, to - first).fill_null("").to_pylist()
+                ids = [encoder.ids(t) + end for t in texts]
                 counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                lists = id_lists(ids)
-                found = np.bincount(lists.values.to_numpy(), minlength=len(frequency))
+                found = np.bincount(np.frombuffer(b"".join(ids), dtype=np.int32), minlength=len(frequency))
                 found[: len(frequency)] += frequency
                 frequency = found
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, dtype=np.int32)), pa.array(before + np.cumsum(counts) - counts),
-                     batch.column("doc_id").slice(first, to - first), lists, pa.nulls(len(ids), pa.list_(pa.int64()))], names)
+                     batch.column("doc_id").slice(first, to - first), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.list_(pa.int64()))], names)
                 before += int(counts.sum())
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.nulls(1, id_type),
-                                          pa.nulls(1, pa.list_(pa.int32())), pa.array([frequency], pa.list_(pa.int64()))], names)
+                                          pa.nulls(1, pa.binary()), pa.array([frequency], pa.list_(pa.int64()))], names)
 
     names, id_type = ["part", "before", "doc_id", "ids", "counts"], to_arrow_type(documents.schema["doc_id"].dataType)
     kind = documents.schema["doc_id"].dataType.simpleString()
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return ordered.mapInArrow(batches, f"part int, before long, doc_id {kind}, ids array<int>, counts array<long>")
+    return ordered.mapInArrow(batches, f"part int, before long, doc_id {kind}, ids binary, counts array<long>")
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
@@ -169,8 +234,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     tokenize_sorted(documents, tokenizer).write.option("compression", "zstd").parquet(plain)
     stored = spark.read.parquet(plain)
     counts, ids = stored.where("counts IS NOT NULL"), stored.where("counts IS NULL").drop("counts")
-    present = F.filter(F.transform("counts", lambda n, i: F.struct(i.alias("id"), n.alias("n"))), lambda x: x["n"] > 0)
-    by_id = (counts.select(F.explode(present).alias("of")).select("of.*").groupBy("id").agg(F.sum("n")).toArrow())                       # at most one row per vocabulary entry
+    by_id = counts.select("counts").mapInArrow(_sum_counts, "id long, n long").groupBy("id").agg(F.sum("n")).toArrow()  # at most one row per vocabulary entry
     by_part = sorted(counts.select("part", "before").collect())              # one row per part
     starts, total = {}, 0
     for part, n in by_part:
@@ -182,7 +246,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            sizes = np.diff(batch.column("ids").offsets.to_numpy()).astype(np.int64)
+            sizes = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 4
             part, before = batch.column("part").to_numpy(), batch.column("before").to_numpy()
             # A batch can hold several parts, in any order; a segment ends where the next document is not the following one.
             breaks = np.flatnonzero((part[1:] != part[:-1]) | (before[1:] != before[:-1] + sizes[:-1])) + 1
@@ -192,7 +256,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
                 to = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SEGMENT_IDS, side="right")))
                 to = min(to, int(breaks[np.searchsorted(breaks, first, side="right")]))
                 some = batch.slice(first, to - first)
-                payload, checkpoints = pack(some.column("ids").flatten().to_numpy(), codes, lengths)
+                payload, checkpoints = pack(np.frombuffer(b"".join(some.column("ids").to_pylist()), dtype=np.int32), codes, lengths)
                 start = starts[int(part[first])] + int(before[first])
                 one = np.array([0, to - first], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
